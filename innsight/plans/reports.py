@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from innsight import config
+from innsight.operators import approx as Q
 from innsight.operators import budget as B
+from innsight.operators import history as H
 from innsight.operators import otb as O
 from innsight.operators import production as A
 from innsight.operators.clean import coercion_audit as _coercion_audit
 from innsight.operators.clean import clean_booking_lines as _clean_booking_lines
-from innsight.operators.clean import clean_otb_lines
+from innsight.operators.clean import clean_otb_lines, lines_of_accepted_files
 from innsight.operators.periods import period_bounds as _period_bounds
 from innsight.plans.inputs import anchors_of, bookings_of, otb_latest_of, otb_of, portfolio
 from innsight.sources.exports import AUDIT_COLUMNS, accepted_files
@@ -250,3 +252,94 @@ def otb_pickup(spark: SparkSession, folder: str) -> DataFrame:
 def stly_otb_comparison(spark: SparkSession, folder: str) -> DataFrame:
     snaps, files = _snapshots(portfolio(spark, folder))
     return O.stly_otb_comparison(snaps, files, config.STLY_DAYS)
+
+
+# ---- whole history and data quality -------------------------------------------
+
+def _bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return bookings_of(portfolio(spark, folder))
+
+
+def daily_production_history(spark: SparkSession, folder: str) -> DataFrame:
+    return H.daily_production_history(_bookings(spark, folder))
+
+
+def monthly_production_history(spark: SparkSession, folder: str) -> DataFrame:
+    return H.monthly_production_history(_bookings(spark, folder))
+
+
+def account_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return H.account_monthly_trend(_bookings(spark, folder))
+
+
+def country_mix_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return H.country_mix_trend(_bookings(spark, folder))
+
+
+def ota_share_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return H.ota_share_trend(_bookings(spark, folder))
+
+
+def breakfast_share_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return H.breakfast_share_trend(_bookings(spark, folder))
+
+
+def market_code_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return H.market_code_audit(_bookings(spark, folder))
+
+
+def lead_time_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return H.lead_time_distribution(_bookings(spark, folder))
+
+
+def los_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return H.los_distribution(_bookings(spark, folder))
+
+
+def arrival_weekday_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return H.arrival_weekday_mix(_bookings(spark, folder))
+
+
+def stay_nights_from_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return H.stay_nights_from_bookings(_bookings(spark, folder))
+
+
+def booking_otb_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    p = portfolio(spark, folder)
+    return H.booking_otb_reconciliation(H.stay_nights_from_bookings(bookings_of(p)), otb_latest_of(p))
+
+
+def booking_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return H.booking_curve(_bookings(spark, folder))
+
+
+def cancellation_share_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    p = portfolio(spark, folder)
+    return H.cancellation_share_by_account(lines_of_accepted_files(p.export_files, p.booking_lines, "production"))
+
+
+def late_booking_lines(spark: SparkSession, folder: str) -> DataFrame:
+    p = portfolio(spark, folder)
+    return H.late_booking_lines(bookings_of(p), p.export_files, config.LATE_BOOKING_DAYS)
+
+
+def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    p = portfolio(spark, folder)
+    return H.duplicate_line_report(p.booking_lines, p.otb_lines)
+
+
+def approx_adr_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.approx_adr_quantiles(_bookings(spark, folder))
+
+
+def approx_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.approx_lead_time_quantiles(_bookings(spark, folder))
+
+
+def approx_channel_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.approx_channel_heavy_hitters(_bookings(spark, folder))
+
+
+def upsert_otb_snapshots_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest-snapshot OTB view computed in one pass (no table kept)."""
+    return otb_latest_of(portfolio(spark, folder))
