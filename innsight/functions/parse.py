@@ -31,6 +31,13 @@ DATE_PATTERN = (
     r"( \d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
 )
 
+# The same White_Space code points as literal characters, for native trimming.
+WHITE_SPACE_CHARS = "".join(
+    chr(cp)
+    for cp in [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F,
+               0x3000]
+)
+
 # A finite decimal number, plain or with an exponent: 12, -3.5, .5, 1e3.
 NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
@@ -40,8 +47,12 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_ws(c: Column | str) -> Column:
-    """Remove Unicode white space (tabs and U+3000 included) at both ends."""
-    return F.regexp_replace(_col(c), f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    """Remove Unicode white space (tabs and U+3000 included) at both ends.
+
+    Uses Spark's native character-set trim, which is several times cheaper
+    than a regular expression on every cell.
+    """
+    return F.trim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -50,25 +61,25 @@ def is_blank(c: Column | str) -> Column:
     return t.isNull() | (t == F.lit(""))
 
 
-def parse_date(c: Column | str) -> Column:
+def parse_date(c: Column | str, trimmed: bool = False) -> Column:
     """Trimmed cell in one of the accepted layouts naming a real date, else null."""
-    t = trim_ws(c)
+    t = _col(c) if trimmed else trim_ws(c)
     digits = F.regexp_replace(F.substring_index(t, " ", 1), r"[-/.]", "")
     return F.when(t.rlike(DATE_PATTERN), F.try_to_date(digits, "yyyyMMdd"))
 
 
-def parse_decimal(c: Column | str) -> Column:
+def parse_decimal(c: Column | str, trimmed: bool = False) -> Column:
     """Trimmed cell as decimal(38,10) when it is a finite decimal, else null."""
-    t = trim_ws(c)
+    t = _col(c) if trimmed else trim_ws(c)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,10)"))
 
 
-def parse_money(c: Column | str) -> Column:
+def parse_money(c: Column | str, trimmed: bool = False) -> Column:
     """Decimal rounded half up to cents as decimal(18,2); null when it fails."""
-    return F.round(parse_decimal(c), 2).try_cast("decimal(18,2)")
+    return F.round(parse_decimal(c, trimmed), 2).try_cast("decimal(18,2)")
 
 
-def parse_whole(c: Column | str, type_name: str = "int") -> Column:
+def parse_whole(c: Column | str, type_name: str = "int", trimmed: bool = False) -> Column:
     """Whole number (``2.0`` and ``1e3`` count); null for fractions or failures."""
-    d = parse_decimal(c)
+    d = parse_decimal(c, trimmed)
     return F.when(d == F.floor(d), d.try_cast(type_name))

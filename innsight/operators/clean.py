@@ -55,20 +55,32 @@ def filter_active_status(lines: DataFrame) -> DataFrame:
     return lines.withColumn("status", trim_ws("status")).filter(F.col("status").isin(config.ACTIVE_STATUSES))
 
 
+TYPED_CELLS = ["booked_on", "arrival_on", "rooms", "los", "gross_revenue", "room_revenue"]
+
+
 def type_booking_cells(lines: DataFrame) -> DataFrame:
-    """Parse dates and numbers, applying the reporting defaults."""
-    return lines.select(
+    """Parse dates and numbers, applying the reporting defaults.
+
+    Cells are trimmed once in their own projection; the optimizer keeps that
+    projection separate because the parsed values reference each trimmed cell
+    more than once.
+    """
+    trimmed = lines.select(
+        "file_id", "line_no", "property_id", "status", "departure_on", *TEXT_COLUMNS,
+        *[trim_ws(c).alias(c) for c in TYPED_CELLS],
+    )
+    return trimmed.select(
         "file_id",
         "line_no",
         "property_id",
         "status",
-        parse_date("booked_on").alias("booked_on"),
-        parse_date("arrival_on").alias("arrival_on"),
+        parse_date("booked_on", trimmed=True).alias("booked_on"),
+        parse_date("arrival_on", trimmed=True).alias("arrival_on"),
         "departure_on",
-        F.coalesce(parse_whole("rooms"), F.lit(1)).alias("rooms"),
-        F.coalesce(parse_whole("los"), F.lit(0)).alias("los"),
-        F.coalesce(parse_money("gross_revenue"), F.lit(0).cast("decimal(18,2)")).alias("gross_revenue"),
-        F.coalesce(parse_money("room_revenue"), F.lit(0).cast("decimal(18,2)")).alias("room_revenue"),
+        F.coalesce(parse_whole("rooms", trimmed=True), F.lit(1)).alias("rooms"),
+        F.coalesce(parse_whole("los", trimmed=True), F.lit(0)).alias("los"),
+        F.coalesce(parse_money("gross_revenue", trimmed=True), F.lit(0).cast("decimal(18,2)")).alias("gross_revenue"),
+        F.coalesce(parse_money("room_revenue", trimmed=True), F.lit(0).cast("decimal(18,2)")).alias("room_revenue"),
         *TEXT_COLUMNS,
     )
 

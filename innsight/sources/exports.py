@@ -23,15 +23,7 @@ def header_pieces(header_line: Column) -> Column:
     return F.transform(F.split(header_line, ",", -1), lambda piece: trim_ws(piece))
 
 
-def export_file_audit(export_files: DataFrame) -> DataFrame:
-    """Classify every delivered file as accepted or rejected, with one reason.
-
-    Reasons, first applicable wins: ``empty`` (no bytes or no header),
-    ``encoding`` (a text file not in UTF-8), ``too_few_columns`` (an OTB file
-    with fewer than 19 columns), ``missing_column`` (a production header
-    lacking a required column).  ``has_guest_name`` tells whether a production
-    header carries the guest-name column, which enables the total-row filter.
-    """
+def _audited(export_files: DataFrame, keep: list[str]) -> DataFrame:
     pieces = header_pieces(F.col("header_line"))
     is_text = F.lower(F.col("file_name")).endswith(".csv")
     lacks_required = ~F.forall(
@@ -57,22 +49,34 @@ def export_file_audit(export_files: DataFrame) -> DataFrame:
         F.coalesce(F.array_contains(pieces, config.GUEST_NAME_HEADER), F.lit(False)).alias(
             "has_guest_name"
         ),
+        *keep,
     )
 
 
+def export_file_audit(export_files: DataFrame) -> DataFrame:
+    """Classify every delivered file as accepted or rejected, with one reason.
+
+    Reasons, first applicable wins: ``empty`` (no bytes or no header),
+    ``encoding`` (a text file not in UTF-8), ``too_few_columns`` (an OTB file
+    with fewer than 19 columns), ``missing_column`` (a production header
+    lacking a required column).  ``has_guest_name`` tells whether a production
+    header carries the guest-name column, which enables the total-row filter.
+    """
+    return _audited(export_files, [])
+
+
 AUDIT_COLUMNS = ["file_id", "property_id", "kind", "is_text", "accepted", "reason"]
 
 
 def accepted_files(export_files: DataFrame, kind: str) -> DataFrame:
-    """Accepted files of one kind, with the per-file attributes lines need."""
+    """Accepted files of one kind, with the per-file attributes lines need.
+
+    One projection of the file table (no self-join), so the planner sees its
+    true size and can broadcast it to the line table.
+    """
     extra = [c for c in ("file_name", "exported_at", "received_at") if c in export_files.columns]
-    audit = export_file_audit(export_files)
-    meta = export_files.select("file_id", *extra)
-    return (
-        audit.filter(F.col("accepted") & (F.col("kind") == kind))
-        .join(meta, "file_id")
-        .select("file_id", "property_id", "has_guest_name", *extra)
-    )
+    audit = _audited(export_files.filter(F.col("kind") == kind), extra)
+    return audit.filter(F.col("accepted")).select("file_id", "property_id", "has_guest_name", *extra)
 
 
 def resolve_export_headers(export_files: DataFrame) -> DataFrame:

@@ -30,9 +30,27 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, name)
 
 
+# Line tables are the large inputs; the rest are per-file or per-hotel tables.
+LINE_TABLES = ("booking_lines", "otb_lines")
+
+
+def spread_input(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A line table delivered as one unsplittable file would otherwise be parsed
+    by a single task.  Inputs that already have enough splits (any large,
+    multi-file table) are left as they are, so no shuffle is added at scale.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one export table from ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+    df = spark.read.parquet(table_path(folder, name))
+    return spread_input(df, spark) if name in LINE_TABLES else df
 
 
 class Portfolio:
