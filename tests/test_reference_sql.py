@@ -18,7 +18,7 @@ SQL = oracle_queries()
 
 
 def _norm(v):
-    if v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
+    if v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
         return None
     if isinstance(v, float):
         return round(v, 6)
