@@ -114,3 +114,12 @@ LATE_BOOKING_DAYS = 31
 
 # A same-time-last-year comparison looks back 52 weeks, keeping weekdays.
 STLY_DAYS = 364
+
+# Rate advice: occupancy (percent) at or below which a near stay date is weak,
+# how many days ahead counts as near, and the suggested rate moves.
+WEAK_OCCUPANCY_PCT = 40.0
+PROMOTION_WINDOW_DAYS = 30
+RAISE_PCT = 5.0
+STRONG_RAISE_OCCUPANCY_PCT = 90.0
+STRONG_RAISE_PCT = 10.0
+PROMOTION_PCT = -10.0

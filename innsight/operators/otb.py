@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from innsight import config
 from innsight.operators.clean import OTB_COLUMNS
 
 PAYLOAD = ["weekday_label", "fit_rooms", "group_rooms", "total_rooms", "occ_pct", "adr", "revpar", "total_revenue",
@@ -186,3 +187,47 @@ def stly_otb_comparison(snapshots: DataFrame, files: DataFrame, days: int = 364)
         (F.col("rooms") - F.col("stly_rooms")).alias("rooms_change"),
         "revenue", "stly_revenue",
     )
+
+
+def latest_pickup(pickup: DataFrame) -> DataFrame:
+    """The most recent pickup of each hotel and stay date (one row per key).
+
+    ``pickup`` carries the export time of each snapshot; a max of a struct led
+    by (export time, file id) keeps one candidate per key and task before the
+    shuffle, so a stay date seen in many snapshots costs one row.
+    """
+    best = F.max(F.struct("exported_at", "file_id", "pickup_rooms", "days_between")).alias("p")
+    return pickup.groupBy("property_id", "stay_date").agg(best).select(
+        "property_id", "stay_date", F.col("p.pickup_rooms").alias("recent_pickup_rooms"),
+        F.col("p.days_between").alias("pickup_days"),
+    )
+
+
+def rate_advice(future: DataFrame, anchors: DataFrame, pickup: DataFrame) -> DataFrame:
+    """Rate moves per future stay date: raise on strong demand, promote weak near dates.
+
+    ``raise`` when on-the-books occupancy is above the high-occupancy level
+    (a larger raise above the strong level, or when rooms are still being
+    picked up); ``promote`` when a date within the promotion window sits at
+    or below the weak level and is not picking up; otherwise ``hold``.  The
+    suggested rate applies the move to the exported ADR.
+    """
+    df = future.join(anchors.select("property_id", "as_of"), "property_id").join(
+        latest_pickup(pickup), ["property_id", "stay_date"], "left"
+    )
+    days_out = F.datediff("stay_date", "as_of")
+    picking_up = F.coalesce(F.col("recent_pickup_rooms") > 0, F.lit(False))
+    move = (
+        F.when(F.col("occ_pct") > config.STRONG_RAISE_OCCUPANCY_PCT, F.lit(config.STRONG_RAISE_PCT))
+        .when((F.col("occ_pct") > config.HIGH_OCCUPANCY_PCT) & picking_up, F.lit(config.STRONG_RAISE_PCT))
+        .when(F.col("occ_pct") > config.HIGH_OCCUPANCY_PCT, F.lit(config.RAISE_PCT))
+        .when((F.col("occ_pct") <= config.WEAK_OCCUPANCY_PCT) & (days_out <= config.PROMOTION_WINDOW_DAYS)
+              & ~picking_up, F.lit(config.PROMOTION_PCT))
+        .otherwise(F.lit(0.0))
+    )
+    advice = F.when(move > 0, F.lit("raise")).when(move < 0, F.lit("promote")).otherwise(F.lit("hold"))
+    return df.select(
+        "property_id", "stay_date", days_out.alias("days_out"), "occ_pct", "adr", "total_rooms",
+        "recent_pickup_rooms", advice.alias("advice"), move.alias("rate_change_pct"),
+        F.round(F.col("adr").cast("double") * (F.lit(1.0) + move / 100.0), 0).alias("suggested_adr"),
+    )

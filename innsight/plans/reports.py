@@ -343,3 +343,12 @@ def approx_channel_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_otb_snapshots_view(spark: SparkSession, folder: str) -> DataFrame:
     """The latest-snapshot OTB view computed in one pass (no table kept)."""
     return otb_latest_of(portfolio(spark, folder))
+
+
+def rate_advice(spark: SparkSession, folder: str) -> DataFrame:
+    """Raise / hold / promote advice per future stay date of every hotel."""
+    p = portfolio(spark, folder)
+    _, a = _ba(spark, folder)
+    snaps, files = _snapshots(p)
+    pickup = O.otb_pickup(snaps, files).join(files.select("file_id", "exported_at"), "file_id")
+    return O.rate_advice(O.future_otb(otb_of(p), a), a, pickup)
