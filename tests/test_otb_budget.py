@@ -116,3 +116,11 @@ def test_budget_repeat_rows_count_once(spark, folder):
     assert len(budget) == 12
     cover = {r["month"]: r for r in rows_of(R.budget_coverage_check(spark, folder))}
     assert cover[1]["target_rows"] == 2 and cover[2]["target_rows"] == 1
+
+
+def test_rate_advice(spark, folder):
+    advice = {r["stay_date"]: r for r in rows_of(R.rate_advice(spark, folder))}
+    raised = advice[d("2026-01-14")]
+    assert raised["advice"] == "raise" and raised["recent_pickup_rooms"] == 10 and raised["rate_change_pct"] == 10.0
+    assert approx(raised["suggested_adr"], 220000.0)
+    assert {r["advice"] for k, r in advice.items() if k != d("2026-01-14")} == {"hold"}
