@@ -231,3 +231,59 @@ def rate_advice(future: DataFrame, anchors: DataFrame, pickup: DataFrame) -> Dat
         "recent_pickup_rooms", advice.alias("advice"), move.alias("rate_change_pct"),
         F.round(F.col("adr").cast("double") * (F.lit(1.0) + move / 100.0), 0).alias("suggested_adr"),
     )
+
+
+# Days-before-arrival bands of the pickup forecast: (label, low, high), inclusive.
+PICKUP_BANDS = [("0", 0, 0), ("1-7", 1, 7), ("8-14", 8, 14), ("15-30", 15, 30), ("31-60", 31, 60),
+                ("61-90", 61, 90), ("91+", 91, None)]
+
+
+def _band(days: F.Column) -> F.Column:
+    expr = None
+    for label, low, high in PICKUP_BANDS:
+        cond = days >= low if high is None else days.between(low, high)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr
+
+
+def stay_demand_forecast(snapshots: DataFrame, latest: DataFrame, files: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Forecast final rooms per future stay date by the additive pickup method.
+
+    History: for every stay date already reported by a snapshot exported on
+    or after it (its final rooms), each earlier snapshot gives the pickup
+    still to come at that distance from arrival.  The mean pickup per hotel and
+    days-out band is added to the rooms on the books of each future stay date
+    in the hotel's latest snapshot, capped at capacity.  Everything is grouped
+    by hotel and band before joining, so no per-date history is gathered.
+    """
+    final = latest.join(files.select("file_id", F.col("exported_at").alias("final_at")), "file_id").filter(
+        F.to_date("final_at") >= F.col("stay_date")
+    ).select("property_id", "stay_date", F.col("total_rooms").alias("final_rooms"))
+    seen = snapshots.select(
+        "property_id", "stay_date", "total_rooms",
+        F.datediff("stay_date", F.to_date("exported_at")).alias("days_out"),
+    ).filter(F.col("days_out") >= 0)
+    curve = seen.join(final, ["property_id", "stay_date"]).groupBy("property_id", _band(F.col("days_out")).alias(
+        "band")).agg(
+        F.avg(F.col("final_rooms") - F.col("total_rooms")).alias("expected_pickup"),
+        F.count(F.lit(1)).alias("samples"),
+    )
+    last_export = files.groupBy("property_id").agg(F.max(F.struct("exported_at", "file_id")).alias("last"))
+    current = snapshots.join(
+        last_export.select("property_id", F.col("last.file_id").alias("file_id")), ["property_id", "file_id"]
+    ).select(
+        "property_id", "stay_date", F.col("total_rooms").alias("otb_rooms"),
+        F.datediff("stay_date", F.to_date("exported_at")).alias("days_out"),
+    ).filter(F.col("days_out") >= 0)
+    out = current.withColumn("band", _band(F.col("days_out"))).join(curve, ["property_id", "band"], "left").join(
+        hotels.select("property_id", "capacity"), "property_id", "left"
+    )
+    raw = F.col("otb_rooms") + F.coalesce(F.col("expected_pickup"), F.lit(0.0))
+    capped = F.when(F.col("capacity").isNotNull(), F.least(raw, F.col("capacity").cast("double"))).otherwise(raw)
+    return out.select(
+        "property_id", "stay_date", "days_out", "otb_rooms",
+        F.coalesce(F.col("expected_pickup"), F.lit(0.0)).alias("expected_pickup"),
+        F.greatest(F.lit(0.0), capped).alias("forecast_rooms"),
+        "capacity",
+        F.coalesce(F.col("samples"), F.lit(0).cast("long")).alias("samples"),
+    )

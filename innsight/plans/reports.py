@@ -352,3 +352,10 @@ def rate_advice(spark: SparkSession, folder: str) -> DataFrame:
     snaps, files = _snapshots(p)
     pickup = O.otb_pickup(snaps, files).join(files.select("file_id", "exported_at"), "file_id")
     return O.rate_advice(O.future_otb(otb_of(p), a), a, pickup)
+
+
+def stay_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Final rooms per future stay date: rooms on the books plus the hotel's typical pickup."""
+    p = portfolio(spark, folder)
+    snaps, files = _snapshots(p)
+    return O.stay_demand_forecast(snaps, otb_latest_of(p), files, p.hotels)

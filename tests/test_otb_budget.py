@@ -124,3 +124,12 @@ def test_rate_advice(spark, folder):
     assert raised["advice"] == "raise" and raised["recent_pickup_rooms"] == 10 and raised["rate_change_pct"] == 10.0
     assert approx(raised["suggested_adr"], 220000.0)
     assert {r["advice"] for k, r in advice.items() if k != d("2026-01-14")} == {"hold"}
+
+
+def test_stay_demand_forecast_without_history_keeps_otb(spark, folder):
+    rows = {r["stay_date"]: r for r in rows_of(R.stay_demand_forecast(spark, folder))}
+    # The latest snapshot (exported 2026-01-12) holds three dates on or after its export day.
+    assert set(rows) == {d("2026-01-14"), d("2026-01-20"), d("2027-01-05")}
+    assert rows[d("2026-01-14")]["days_out"] == 2 and rows[d("2026-01-14")]["otb_rooms"] == 120
+    # No stay date has been reported after arrival yet, so there is no pickup history.
+    assert all(r["samples"] == 0 and r["forecast_rooms"] == r["otb_rooms"] for r in rows.values())
