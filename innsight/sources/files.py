@@ -57,13 +57,16 @@ def read_export_files(spark: SparkSession, paths: str | list[str], kind: str) ->
         F.make_valid_utf8("content").cast("string").alias("text"),
     )
     per_file = per_file.withColumn("lines", F.split(F.col("text"), r"\r?\n", -1))
-    # Header: the first non-blank line after the title lines.
-    candidates = F.filter(
-        F.transform(F.sequence(F.lit(titles + 1), F.greatest(F.size("lines"), F.lit(titles + 1))),
-                    lambda i: F.struct(i.alias("pos"), F.try_element_at("lines", i).alias("line"))),
-        lambda s: s["line"].isNotNull() & (trim_ws(s["line"]) != ""),
-    )
-    per_file = per_file.withColumn("header", F.try_element_at(candidates, F.lit(1)))
+    # Header: the first non-blank line after the title lines, found with
+    # linear array functions (no per-element indexing into the line array).
+    blank = F.transform("lines", lambda line: trim_ws(line) == "")
+    after_titles = F.slice(blank, titles + 1, F.greatest(F.size("lines") - titles, F.lit(0)))
+    first = F.array_position(after_titles, False)
+    per_file = per_file.withColumn("header_pos", F.when(first > 0, (first + titles).cast("int")))
+    per_file = per_file.withColumn(
+        "header", F.when(F.col("header_pos").isNotNull(), F.struct(
+            F.col("header_pos").alias("pos"), F.try_element_at("lines", F.col("header_pos")).alias("line")))
+    ).drop("header_pos")
     header_line = F.col("header.line")
     files = per_file.select(
         "file_path", "file_id", "file_name", F.lit(kind).alias("kind"),
