@@ -6,9 +6,10 @@ week (Monday-based) and month.  A current week or month runs up to ``as_of``;
 a previous one is whole.
 
 Tagging bookings with their periods is one equi-join of the bookings to the
-per-hotel anchor (one row per hotel, broadcast at runtime by adaptive
-execution) followed by a projection that evaluates all six memberships; no
-range join and no per-period rescans.
+per-hotel anchor (one row per hotel, so it is broadcast: its size grows with
+the number of hotels, never with bookings) followed by a projection that
+evaluates all six memberships; no range join, no shuffle of bookings by hotel
+and no per-period rescans.
 """
 
 from __future__ import annotations
@@ -68,7 +69,8 @@ def tag_periods(bookings: DataFrame, anchors: DataFrame, current_only: bool = Fa
             if not current_only or p == "current"
         ]
     )
-    joined = bookings.join(anchors, "property_id", "inner")
+    # One row per hotel: its size is bounded by the portfolio, not by bookings.
+    joined = bookings.join(F.broadcast(anchors.select("property_id", "as_of")), "property_id", "inner")
     tagged = joined.select("*", F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("_tag"))
     return tagged.select(*bookings.columns, "as_of", "_tag.grain", "_tag.period")
 

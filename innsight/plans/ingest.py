@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from innsight.operators.clean import clean_booking_lines, clean_otb_lines, lines
 from innsight.operators.enrich import enrich_bookings
 from innsight.operators.otb import first_received_otb, latest_snapshot_otb
 from innsight.session import checkpoint_root, dataset_tag, output_root
-from innsight.sources.exports import AUDIT_COLUMNS, export_file_audit
+from innsight.sources.exports import AUDIT_COLUMNS, accepted_files, export_file_audit
 from innsight.sources.tables import Portfolio
 
 
@@ -43,11 +44,13 @@ def write_rejects(export_files: DataFrame, path: str, kind: str | None = None) -
     write_table(rejected.coalesce(1), path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+def table_complete(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` committed (its ``_SUCCESS`` marker is readable)."""
+    try:
+        spark.read.text(os.path.join(path, "_SUCCESS")).schema
+    except AnalysisException:
+        return False
+    return True
 
 
 def ingest_booking_exports(p: Portfolio, out_dir: str) -> DataFrame:
@@ -87,7 +90,7 @@ def upsert_otb_snapshots(p: Portfolio, out_dir: str) -> DataFrame:
     """Merge the accepted OTB files into the current OTB table at ``out_dir/otb_current``."""
     spark = p.spark
     path = os.path.join(out_dir, "otb_current")
-    existing = spark.read.parquet(path) if _exists(spark, path) else None
+    existing = spark.read.parquet(path) if table_complete(spark, path) else None
     merged = merge_otb(existing, clean_otb_lines(p.export_files, p.otb_lines), p.export_files)
     if existing is not None:
         checkpoint_root(spark)
@@ -102,17 +105,11 @@ def counted_deliveries(export_files: DataFrame) -> DataFrame:
     The latest received delivery wins (ties: larger file id); one aggregation
     over file-level rows.
     """
-    files = lines_free_accepted(export_files)
+    files = accepted_files(export_files, "production")
     best = files.groupBy("property_id", "file_name").agg(F.max(F.struct("received_at", "file_id")).alias("b"))
     return best.select("property_id", "file_name", F.col("b.file_id").alias("file_id"))
 
 
-def lines_free_accepted(export_files: DataFrame) -> DataFrame:
-    audit = export_file_audit(export_files).filter(F.col("accepted") & (F.col("kind") == "production"))
-    return audit.select("file_id").join(export_files.select("file_id", "property_id", "file_name", "received_at"),
-                                        "file_id")
-
-
 def merge_booking_redeliveries(export_files: DataFrame, booking_lines: DataFrame) -> DataFrame:
     """Enriched bookings where a redelivered file replaces its earlier delivery."""
     counted = counted_deliveries(export_files).select("file_id")

@@ -35,12 +35,6 @@ STEP_SCHEMA = T.StructType([
 ])
 
 
-def _done(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def nightly_report_run(p: Portfolio, out_dir: str, text_fn: Callable[[str], str] = R.plain_report) -> DataFrame:
     """Run (or resume) every step; returns one row per step with its status."""
     spark = p.spark
@@ -93,7 +87,7 @@ def nightly_report_run(p: Portfolio, out_dir: str, text_fn: Callable[[str], str]
     ]
     status = []
     for name, marker, run in steps:
-        if _done(spark, marker):
+        if I.table_complete(spark, marker):
             status.append((name, marker, "skipped"))
             continue
         run()
