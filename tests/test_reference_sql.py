@@ -9,6 +9,7 @@ import duckdb
 import pandas as pd
 import pytest
 
+from innsight.plans import jobs as J
 from innsight.plans import reports as R
 from innsight.plans.sql import oracle_queries
 from innsight.sources.tables import TABLES
@@ -48,6 +49,7 @@ def test_report_matches_reference_sql(spark, folder, name):
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     expected = con.execute(SQL[name]).df()
-    actual = getattr(R, name)(spark, folder).toPandas()
+    job = getattr(R, name, None) or getattr(J, name)
+    actual = job(spark, folder).toPandas()
     assert list(actual.columns) == list(expected.columns)
     assert _rows(actual) == _rows(expected)
