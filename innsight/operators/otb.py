@@ -266,6 +266,7 @@ def stay_demand_forecast(snapshots: DataFrame, latest: DataFrame, files: DataFra
     curve = seen.join(final, ["property_id", "stay_date"]).groupBy("property_id", _band(F.col("days_out")).alias(
         "band")).agg(
         F.avg(F.col("final_rooms") - F.col("total_rooms")).alias("expected_pickup"),
+        F.stddev_samp(F.col("final_rooms") - F.col("total_rooms")).alias("pickup_sd"),
         F.count(F.lit(1)).alias("samples"),
     )
     last_export = files.groupBy("property_id").agg(F.max(F.struct("exported_at", "file_id")).alias("last"))
@@ -286,4 +287,5 @@ def stay_demand_forecast(snapshots: DataFrame, latest: DataFrame, files: DataFra
         F.greatest(F.lit(0.0), capped).alias("forecast_rooms"),
         "capacity",
         F.coalesce(F.col("samples"), F.lit(0).cast("long")).alias("samples"),
+        F.coalesce(F.col("pickup_sd"), F.lit(0.0)).alias("pickup_sd"),
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from innsight import config
 from innsight.operators import approx as Q
 from innsight.operators import budget as B
+from innsight.operators import forecast as F_
 from innsight.operators import history as H
 from innsight.operators import otb as O
 from innsight.operators import production as A
@@ -359,3 +360,13 @@ def stay_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     p = portfolio(spark, folder)
     snaps, files = _snapshots(p)
     return O.stay_demand_forecast(snaps, otb_latest_of(p), files, p.hotels)
+
+
+def month_end_attainment_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast reporting-month revenue per hotel and the chance of reaching its budget."""
+    p = portfolio(spark, folder)
+    _, a = _ba(spark, folder)
+    snaps, files = _snapshots(p)
+    latest = otb_latest_of(p)
+    forecast = O.stay_demand_forecast(snaps, latest, files, p.hotels)
+    return F_.month_end_attainment_forecast(latest, forecast, files, a, _budget(p))

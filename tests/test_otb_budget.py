@@ -133,3 +133,13 @@ def test_stay_demand_forecast_without_history_keeps_otb(spark, folder):
     assert rows[d("2026-01-14")]["days_out"] == 2 and rows[d("2026-01-14")]["otb_rooms"] == 120
     # No stay date has been reported after arrival yet, so there is no pickup history.
     assert all(r["samples"] == 0 and r["forecast_rooms"] == r["otb_rooms"] for r in rows.values())
+
+
+def test_month_end_forecast_without_history(spark, folder):
+    [row] = rows_of(R.month_end_attainment_forecast(spark, folder))
+    # January on the books (latest snapshot wins): 13th 100, 14th 120, 20th 50 rooms.
+    assert (row["year"], row["month"], row["otb_room_nights"]) == (2026, 1, 270)
+    assert float(row["otb_revenue"]) == 60000000
+    # No realised history, so the forecast equals the books and there is no spread.
+    assert approx(row["forecast_revenue"], 60000000) and row["revenue_sd"] == 0.0
+    assert approx(row["forecast_attainment_pct"], 60.0) and row["reach_probability"] == 0.0
