@@ -123,3 +123,27 @@ def test_shares_and_partitions(spark, folder):
     assert stays == b.agg(F.sum(F.col("rooms") * F.col("los"))).first()[0]
     gaps = R.budget_shortfall(spark, folder).collect()
     assert all((r["rn_gap"] is None or r["rn_gap"] >= 0) for r in gaps)
+
+
+def test_stay_forecast_beats_books_on_held_out_snapshots(spark, folder):
+    from innsight.operators import otb as O
+    from innsight.sources.exports import accepted_files
+
+    p = Portfolio(spark, folder)
+    lines = clean_otb_lines(p.export_files, p.otb_lines)
+    files = accepted_files(p.export_files, "otb")
+    stamps = sorted(r[0] for r in files.select(F.unix_timestamp("exported_at")).collect())
+    cutoff = stamps[int(len(stamps) * 0.7)]
+    # Train on snapshots exported up to the cut; later snapshots are held out.
+    train_files = files.filter(F.unix_timestamp("exported_at") <= cutoff)
+    train_lines = lines.filter(F.unix_timestamp("exported_at") <= cutoff)
+    snaps = O.snapshot_rows(train_lines)
+    forecast = O.stay_demand_forecast(snaps, latest_snapshot_otb(train_lines), train_files, p.hotels)
+    # Truth: final rooms reported by a snapshot exported on or after the stay date.
+    final = latest_snapshot_otb(lines).join(files.select("file_id", "exported_at"), "file_id").filter(
+        F.to_date("exported_at") >= F.col("stay_date")).select("property_id", "stay_date", F.col("total_rooms").alias("final"))
+    joined = forecast.join(final, ["property_id", "stay_date"]).filter(F.col("days_out") > 0).toPandas()
+    assert len(joined) > 50
+    err_forecast = (joined["forecast_rooms"] - joined["final"]).abs().mean()
+    err_books = (joined["otb_rooms"] - joined["final"]).abs().mean()
+    assert err_forecast < err_books
