@@ -16,6 +16,7 @@ on these tables reach the scan as pushed filters.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +26,7 @@ TABLES = ("hotels", "budget_targets", "budget_edits", "export_files", "booking_l
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` inside ``folder`` (``name.parquet``, else ``name``)."""
     candidate = os.path.join(folder, f"{name}.parquet")
-    if "://" in folder or os.path.exists(candidate):
+    if re.match(r"^[A-Za-z][\w+.-]*:", folder) or os.path.exists(candidate):
         return candidate
     return os.path.join(folder, name)
 
