@@ -75,17 +75,34 @@ def production_attainment(kpis: DataFrame, anchors: DataFrame, budget: DataFrame
     )
 
 
-def otb_monthly(otb: DataFrame) -> DataFrame:
-    """OTB revenue and room nights per hotel and stay month (pre-aggregated)."""
-    return otb.groupBy(
-        "property_id", F.year("stay_date").alias("year"), F.month("stay_date").alias("month")
-    ).agg(F.sum("total_revenue").alias("revenue"), F.sum("total_rooms").alias("room_nights"))
+def otb_monthly(otb: DataFrame, match_year: bool = True) -> DataFrame:
+    """OTB revenue and room nights per hotel and stay month (pre-aggregated).
+
+    With ``match_year=False`` months of different years add up (calendar
+    month only), as a year-blind month filter would count them.
+    """
+    year = F.year("stay_date") if match_year else F.lit(None).cast("int")
+    return otb.groupBy("property_id", year.alias("year"), F.month("stay_date").alias("month")).agg(
+        F.sum("total_revenue").alias("revenue"), F.sum("total_rooms").alias("room_nights")
+    )
+
+
+def _month_keys(match_year: bool) -> list[str]:
+    return ["property_id", "year", "month"] if match_year else ["property_id", "month"]
 
 
-def otb_month_attainment(otb: DataFrame, anchors: DataFrame, budget: DataFrame) -> DataFrame:
-    """Whole reporting-month OTB revenue and room nights against budget."""
+def otb_month_attainment(otb: DataFrame, anchors: DataFrame, budget: DataFrame, match_year: bool = True
+                         ) -> DataFrame:
+    """Whole reporting-month OTB revenue and room nights against budget.
+
+    ``match_year=False`` matches the calendar month only, so the same month of
+    other years is counted too.
+    """
     months = anchors.select("property_id", "as_of", F.year("as_of").alias("year"), F.month("as_of").alias("month"))
-    actual = months.join(otb_monthly(otb), ["property_id", "year", "month"], "inner")
+    monthly = otb_monthly(otb, match_year)
+    if not match_year:
+        monthly = monthly.drop("year")
+    actual = months.join(monthly, _month_keys(match_year), "inner")
     actual = actual.join(_target(budget), ["property_id", "month"], "left")
     return actual.select(
         "property_id",
@@ -140,8 +157,12 @@ def shortfall_status(shortfall: DataFrame, attainment: DataFrame,
 
 
 def budget_outlook(otb: DataFrame, anchors: DataFrame, budget: DataFrame, hotels: DataFrame,
-                   months: int = config.OUTLOOK_MONTHS) -> DataFrame:
-    """Attainment for the reporting month and the following months, year-aware."""
+                   months: int = config.OUTLOOK_MONTHS, match_year: bool = True) -> DataFrame:
+    """Attainment for the reporting month and the following months, year-aware.
+
+    ``match_year=False`` matches calendar months only and takes month lengths
+    from the reporting year even after the outlook wraps past December.
+    """
     span = anchors.select(
         "property_id",
         F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("offset"),
@@ -149,7 +170,14 @@ def budget_outlook(otb: DataFrame, anchors: DataFrame, budget: DataFrame, hotels
     ).select("property_id", "offset", F.add_months("m0", F.col("offset")).alias("first_day"))
     span = span.select("property_id", F.col("offset").cast("int").alias("offset"), "first_day",
                        F.year("first_day").alias("year"), F.month("first_day").alias("month"))
-    actual = span.join(otb_monthly(otb), ["property_id", "year", "month"], "inner")
+    monthly = otb_monthly(otb, match_year)
+    if not match_year:
+        monthly = monthly.drop("year")
+        anchor_year = anchors.select("property_id", F.year("as_of").alias("_anchor_year"))
+        span = span.join(anchor_year, "property_id").withColumn(
+            "first_day", F.make_date("_anchor_year", "month", F.lit(1))
+        ).drop("_anchor_year")
+    actual = span.join(monthly, _month_keys(match_year), "inner")
     actual = actual.join(_target(budget), ["property_id", "month"], "left")
     actual = actual.join(hotels.select("property_id", "capacity"), "property_id", "left")
     adr = ratio_or_zero(F.col("revenue"), F.col("room_nights"))

@@ -36,15 +36,16 @@ LINE_TABLES = ("booking_lines", "otb_lines")
 
 
 def spread_input(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores.
+    """Spread a line table that arrives as a single split over the cluster's cores.
 
-    A line table delivered as one unsplittable file would otherwise be parsed
-    by a single task.  Inputs that already have enough splits (any large,
-    multi-file table) are left as they are, so no shuffle is added at scale.
+    A table delivered as one unsplittable file (one Parquet row group) would
+    otherwise be cleaned by a single task.  Any table with two or more splits
+    -- every large or multi-file table, since Spark splits files by
+    ``spark.sql.files.maxPartitionBytes`` -- is read as it is, so a large input
+    is never shuffled just to spread it.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() == 1:
+        return df.repartition(spark.sparkContext.defaultParallelism)
     return df
 
 

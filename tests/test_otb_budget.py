@@ -143,3 +143,19 @@ def test_month_end_forecast_without_history(spark, folder):
     # No realised history, so the forecast equals the books and there is no spread.
     assert approx(row["forecast_revenue"], 60000000) and row["revenue_sd"] == 0.0
     assert approx(row["forecast_attainment_pct"], 60.0) and row["reach_probability"] == 0.0
+
+
+def test_year_blind_months(spark, folder):
+    from innsight.operators import budget as B
+    from innsight.plans.inputs import anchors_of, bookings_of, otb_of
+    from innsight.sources.tables import Portfolio
+
+    p = Portfolio(spark, folder)
+    anchors = anchors_of(bookings_of(p))
+    budget = B.resolve_budget(p.budget_targets, p.budget_edits)
+    [att] = rows_of(B.otb_month_attainment(otb_of(p), anchors, budget, match_year=False))
+    # January 2027 adds to January 2026 when the year is ignored.
+    assert float(att["revenue"]) == 57000000 and att["room_nights"] == 270
+    outlook = sorted(rows_of(B.budget_outlook(otb_of(p), anchors, budget, p.hotels, match_year=False)),
+                     key=lambda r: r["offset"])
+    assert outlook[0]["room_nights"] == 270 and approx(outlook[0]["occ_pct"], 270 / (130 * 31) * 100)
