@@ -19,6 +19,8 @@ from innsight.plans import ingest as I
 from innsight.plans import scorecards as S
 from innsight.plans.inputs import bookings_of, otb_of
 from innsight.session import dataset_tag, output_root
+from innsight.sources.exports import AUDIT_COLUMNS
+from innsight.sources.exports import export_file_audit as export_file_audit_view
 from innsight.sources.tables import Portfolio
 
 REPORT_INSTRUCTION = (
@@ -100,7 +102,20 @@ def outlook_brief(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def generate_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Report text for every brief, written by the template report writer."""
+    """Report text for every brief, written by the template report writer.
+
+    The reports are written once and read back, so the text function runs once
+    per brief however often the result is used.
+    """
     p = Portfolio(spark, folder)
     prod, outlook = _briefs(p, bookings_of(p), otb_of(p))
-    return R.generate_reports(prod, outlook, REPORT_INSTRUCTION, R.plain_report)
+    path = os.path.join(_out(spark, folder), "reports")
+    I.write_table(R.generate_reports(prod, outlook, REPORT_INSTRUCTION, R.plain_report), path)
+    return spark.read.parquet(path)
+
+
+def export_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Classify every delivered file and write the rejected ones, with reasons, as a table."""
+    p = Portfolio(spark, folder)
+    I.write_rejects(p.export_files, os.path.join(_out(spark, folder), "file_rejects"))
+    return export_file_audit_view(p.export_files).select(*AUDIT_COLUMNS)
