@@ -78,3 +78,25 @@ def tag_periods(bookings: DataFrame, anchors: DataFrame, current_only: bool = Fa
 def grain_spine(anchors: DataFrame) -> DataFrame:
     """One row per hotel and grain, for reports that must list every grain."""
     return anchors.select("property_id", "as_of", F.explode(F.array(*[F.lit(g) for g in GRAINS])).alias("grain"))
+
+
+def earliest_period_start(anchors: DataFrame):
+    """The earliest day any hotel's periods reach back to (first day of the previous month).
+
+    A one-row aggregate over one row per hotel, returned as a single date.
+    """
+    return anchors.agg(F.min(F.add_months(F.trunc("as_of", "month"), -1)).alias("d")).first()["d"]
+
+
+def recent_bookings(bookings: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Bookings that can fall in a reporting period, filtered by a literal date.
+
+    Period membership needs only bookings made on or after the earliest period
+    start.  As a literal, the bound reaches the Parquet scan of a written
+    bookings table, whose files are sorted by booking date, so row groups of
+    older bookings are skipped instead of read.
+    """
+    start = earliest_period_start(anchors)
+    if start is None:
+        return bookings
+    return bookings.filter(F.col("booked_on") >= F.lit(start))

@@ -58,7 +58,8 @@ def ingest_booking_exports(p: Portfolio, out_dir: str) -> DataFrame:
     write_rejects(p.export_files, os.path.join(out_dir, "rejects"), "production")
     bookings = enrich_bookings(clean_booking_lines(p.export_files, p.booking_lines))
     path = os.path.join(out_dir, "bookings")
-    write_table(bookings, path, ["property_id", "booked_on"])
+    # Sorted by booking date inside each file: period reports filter on it.
+    write_table(bookings, path, ["booked_on", "property_id"])
     return p.spark.read.parquet(path)
 
 

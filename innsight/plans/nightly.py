@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from innsight.operators import briefs as R
 from innsight.operators import budget as B
 from innsight.operators import production as A
-from innsight.operators.periods import booking_anchor
+from innsight.operators.periods import booking_anchor, recent_bookings
 from innsight.plans import ingest as I
 from innsight.plans import scorecards as S
 from innsight.session import dataset_tag, output_root
@@ -66,8 +66,9 @@ def nightly_report_run(p: Portfolio, out_dir: str, text_fn: Callable[[str], str]
         I.write_table(S.outlook_scorecard(otb, anchors, budget()), path("outlook/scorecard"))
 
     def reports_step() -> None:
-        bookings = read(path("bookings"))
-        anchors = booking_anchor(bookings)
+        all_bookings = read(path("bookings"))
+        anchors = booking_anchor(all_bookings)
+        bookings = recent_bookings(all_bookings, anchors)
         otb = read(path("otb"))
         prod = R.production_brief(
             A.kpi_summary(bookings, anchors), A.period_comparison(bookings, anchors),

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from innsight.operators import budget as B
 from innsight.operators import otb as O
 from innsight.operators import production as A
-from innsight.operators.periods import period_bounds
+from innsight.operators.periods import period_bounds, recent_bookings
 from innsight.plans.ingest import write_table
 
 
 def production_scorecard(bookings: DataFrame, anchors: DataFrame, budget: DataFrame, hotels: DataFrame) -> DataFrame:
     """Every production dashboard figure per hotel and grain, in one row."""
     keys = ["property_id", "grain"]
+    bookings = recent_bookings(bookings, anchors)
     bounds = period_bounds(anchors).filter(F.col("period") == "current").select(*keys, "start_on", "end_on")
     comp = A.period_comparison(bookings, anchors).select(
         *keys, "cur_gross_revenue", "gross_revenue_change_pct", "cur_room_revenue", "room_revenue_change_pct",
@@ -47,6 +48,7 @@ def production_scorecard(bookings: DataFrame, anchors: DataFrame, budget: DataFr
 
 def write_production_details(bookings: DataFrame, anchors: DataFrame, out_dir: str) -> None:
     """Write the detail tables behind the production charts."""
+    bookings = recent_bookings(bookings, anchors)
     details = {
         "segment_comparison": A.segment_comparison(bookings, anchors),
         "fit_country_mix": A.fit_country_mix(bookings, anchors),

@@ -70,3 +70,18 @@ def test_repartitioning_changes_nothing(spark):
     shuffled = bookings.repartition(13, "account")
     b = A.account_stats(shuffled, anchors_of(shuffled))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_recent_bookings_change_no_period_report(spark, scratch_dir):
+    from innsight.operators.periods import recent_bookings
+    from innsight.plans import ingest as I
+
+    p = Portfolio(spark, os.path.join(data_dir(), "sf0.01"))
+    table = I.ingest_booking_exports(p, scratch_dir)
+    anchors = anchors_of(table)
+    recent = recent_bookings(table, anchors)
+    assert recent.count() < table.count()
+    for report in (A.kpi_summary, A.segment_comparison, A.account_stats, A.top_account_digest):
+        a, b = report(table, anchors), report(recent, anchors)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert "booked_on" in re.search(r"PushedFilters: \[(.*?)\]", plan_text(recent)).group(1)
