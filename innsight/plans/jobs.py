@@ -34,18 +34,22 @@ def _out(spark: SparkSession, folder: str) -> str:
 
 
 def ingest_booking_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the portfolio bookings table and its rejects; rerunning replaces them."""
     return I.ingest_booking_exports(Portfolio(spark, folder), _out(spark, folder))
 
 
 def ingest_otb_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the deduplicated OTB table (first received wins) and its rejects."""
     return I.ingest_otb_exports(Portfolio(spark, folder), _out(spark, folder))
 
 
 def upsert_otb_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge accepted OTB exports into the current OTB table; the latest export wins."""
     return I.upsert_otb_snapshots(Portfolio(spark, folder), _out(spark, folder))
 
 
 def merge_booking_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Write bookings in which a redelivered file replaces its earlier delivery."""
     return I.replace_redelivered(spark, Portfolio(spark, folder), _out(spark, folder))
 
 
@@ -92,11 +96,13 @@ def _briefs(p: Portfolio, bookings: DataFrame, otb: DataFrame):
 
 
 def production_brief(spark: SparkSession, folder: str) -> DataFrame:
+    """One fact row and readable brief per hotel and grain on production."""
     p = Portfolio(spark, folder)
     return _briefs(p, bookings_of(p), otb_of(p))[0]
 
 
 def outlook_brief(spark: SparkSession, folder: str) -> DataFrame:
+    """One fact row and readable brief per hotel on the reporting month's budget position."""
     p = Portfolio(spark, folder)
     return _briefs(p, bookings_of(p), otb_of(p))[1]
 
