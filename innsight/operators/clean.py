@@ -23,12 +23,6 @@ from innsight.sources.exports import accepted_files
 
 TEXT_COLUMNS = ["market", "account", "country", "room_type", "service_code", "rate_type", "package"]
 
-CLEAN_COLUMNS = [
-    "file_id", "line_no", "property_id", "status", "booked_on", "arrival_on", "departure_on",
-    "rooms", "los", "gross_revenue", "room_revenue", *TEXT_COLUMNS,
-]
-
-
 def lines_of_accepted_files(export_files: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
     """Lines of accepted files of ``kind``, tagged with the file's hotel.
 

@@ -15,19 +15,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.operators.clean import clean_booking_lines, clean_otb_lines, lines_of_accepted_files
+from innsight.operators.clean import clean_booking_lines, clean_otb_lines
 from innsight.operators.enrich import enrich_bookings
 from innsight.operators.otb import first_received_otb, latest_snapshot_otb
-from innsight.session import checkpoint_root, dataset_tag, output_root
+from innsight.session import checkpoint_root
 from innsight.sources.exports import AUDIT_COLUMNS, accepted_files, export_file_audit
 from innsight.sources.tables import Portfolio
 
 
-def table_folder(spark: SparkSession, folder: str, name: str) -> str:
-    """Where a job over the data folder ``folder`` writes its table ``name``."""
-    return os.path.join(output_root(spark), dataset_tag(folder), name)
-
-
 def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None) -> None:
     """Replace the table at ``path``; sorting within files helps Parquet min/max pruning."""
     if sort_by:
@@ -123,7 +118,3 @@ def replace_redelivered(spark: SparkSession, p: Portfolio, out_dir: str) -> Data
     path = os.path.join(out_dir, "bookings_by_delivery")
     write_table(merge_booking_redeliveries(p.export_files, p.booking_lines), path, ["property_id", "booked_on"])
     return spark.read.parquet(path)
-
-
-def accepted_production_lines(p: Portfolio) -> DataFrame:
-    return lines_of_accepted_files(p.export_files, p.booking_lines, "production")
