@@ -2,22 +2,27 @@
 
 Deliveries land as rows of the ``export_files`` schema (one manifest file per
 landing drop) in a landing folder; their lines are looked up in the line
-tables.  Three continuous jobs run on that stream:
+tables.  Three continuous jobs run on that stream, all with ``foreachBatch``:
 
 * :func:`stream_booking_exports` -- validates each landed file, cleans and
   enriches its lines and appends them to the bookings table, writing rejects
   as files arrive.
-* :func:`streaming_daily_production` -- a stateful aggregation keeping daily
-  production per hotel and booking date; late files and back-dated lines
-  update their date (no watermark, nothing is dropped for lateness).
-* :func:`stream_otb_exports` -- a stateful aggregation keeping, per hotel and
-  stay date, the line of the latest exported snapshot, whatever order files
-  land in.
-
-Progress lives in the query checkpoint, so a restart neither skips nor repeats
-a file.  Each micro-batch writes into its own ``batch_id`` partition with
-dynamic partition overwrite: a batch replayed after a failure replaces its own
-partial output instead of appending a second copy.
+* :func:`streaming_daily_production` -- writes each micro-batch's daily
+  production (per hotel and booking date) as a delta; the current table is
+  the sum of all deltas, so late files and back-dated lines update their date
+  and nothing is dropped for lateness.
+* :func:`stream_otb_exports` -- writes each micro-batch's best line per hotel
+  and stay date (latest export, then larger file id, then smaller line); the
+  current table is the best over all batches, whatever order files land in.
+
+Each micro-batch reads only the lines of its own files: the batch's file ids
+(at most ``maxFilesPerTrigger`` of them) become an ``IN`` filter that reaches
+the Parquet scan of the line table, instead of a stream-static join that
+would scan the whole table every batch.  Progress lives in the query
+checkpoint, so a restart neither skips nor repeats a file, and each batch
+writes into its own ``batch_id`` partition with dynamic partition overwrite:
+a batch replayed after a failure replaces its own output instead of adding a
+second copy.
 """
 
 from __future__ import annotations
@@ -73,13 +78,22 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _start(stream: DataFrame, fn, checkpoint_dir: str, available_now: bool, output_mode: str = "append"
-           ) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(fn).outputMode(output_mode).option("checkpointLocation", checkpoint_dir)
+def _start(stream: DataFrame, fn, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def lines_of_batch(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines of the files in one micro-batch, selected by a pushed-down ``IN`` filter.
+
+    The batch holds at most ``maxFilesPerTrigger`` files, so its id list is
+    small and bounded.
+    """
+    ids = [r["file_id"] for r in files.select("file_id").distinct().collect()]
+    return lines.filter(F.col("file_id").isin(ids))
+
+
 def stream_booking_exports(landed: DataFrame, booking_lines: DataFrame, out_dir: str, checkpoint_dir: str,
                            available_now: bool = True) -> StreamingQuery:
     """Continuously validate, clean, enrich and append each landed booking export."""
@@ -87,9 +101,12 @@ def stream_booking_exports(landed: DataFrame, booking_lines: DataFrame, out_dir:
     rejects_path = os.path.join(out_dir, "rejects")
 
     def process(files: DataFrame, batch_id: int) -> None:
+        files = files.persist()
         audit = export_file_audit(files).filter(~F.col("accepted") & (F.col("kind") == "production"))
         _write_batch(audit.select(*AUDIT_COLUMNS), rejects_path, batch_id)
-        _write_batch(enrich_bookings(clean_booking_lines(files, booking_lines)), bookings_path, batch_id)
+        lines = lines_of_batch(files, booking_lines)
+        _write_batch(enrich_bookings(clean_booking_lines(files, lines)), bookings_path, batch_id)
+        files.unpersist()
 
     return _start(landed, process, checkpoint_dir, available_now)
 
@@ -99,81 +116,81 @@ def read_appended(spark: SparkSession, path: str, columns: list[str] | None = No
     return spark.read.parquet(path).select(*(columns or ENRICHED_COLUMNS))
 
 
+DAILY_SUMS = ["bookings", "gross_revenue", "room_revenue", "room_nights"]
+
+
 def streaming_daily_production(landed: DataFrame, booking_lines: DataFrame, out_dir: str, checkpoint_dir: str,
                                available_now: bool = True) -> StreamingQuery:
-    """Keep daily production per hotel and booking date as files land.
+    """Keep daily production per hotel and booking date up to date as files land.
 
-    The lines of each landed file join the static line table, are cleaned as
-    in batch ingest and feed a stateful aggregation keyed by hotel and booking
-    date.  Each micro-batch emits the keys it changed (update mode); the
-    current table is the latest emitted row per key.
+    Each micro-batch cleans the lines of its files as batch ingest does and
+    writes their sums per hotel and booking date as one delta partition.
     """
-    bookings = enrich_bookings(clean_booking_lines(landed, booking_lines)).filter(F.col("booked_on").isNotNull())
-    daily = bookings.groupBy("property_id", "booked_on").agg(
-        F.count(F.lit(1)).alias("bookings"),
-        F.sum("gross_revenue").alias("gross_revenue"),
-        F.sum("room_revenue").alias("room_revenue"),
-        F.sum("room_nights").alias("room_nights"),
-    )
-    path = os.path.join(out_dir, "daily_production_updates")
+    path = os.path.join(out_dir, "daily_production_deltas")
 
-    def process(updates: DataFrame, batch_id: int) -> None:
-        _write_batch(updates, path, batch_id)
+    def process(files: DataFrame, batch_id: int) -> None:
+        files = files.persist()
+        bookings = enrich_bookings(clean_booking_lines(files, lines_of_batch(files, booking_lines)))
+        delta = bookings.filter(F.col("booked_on").isNotNull()).groupBy("property_id", "booked_on").agg(
+            F.count(F.lit(1)).alias("bookings"),
+            F.sum("gross_revenue").alias("gross_revenue"),
+            F.sum("room_revenue").alias("room_revenue"),
+            F.sum("room_nights").alias("room_nights"),
+        )
+        _write_batch(delta, path, batch_id)
+        files.unpersist()
 
-    return _start(daily, process, checkpoint_dir, available_now, output_mode="update")
+    return _start(landed, process, checkpoint_dir, available_now)
 
 
 def read_daily_production(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current daily production: the latest emitted row of each hotel and date."""
-    updates = spark.read.parquet(os.path.join(out_dir, "daily_production_updates"))
-    cols = ["bookings", "gross_revenue", "room_revenue", "room_nights"]
-    latest = updates.groupBy("property_id", "booked_on").agg(F.max(F.struct("batch_id", *cols)).alias("v"))
-    out = latest.select("property_id", "booked_on", *[F.col(f"v.{c}").alias(c) for c in cols])
+    """Current daily production: the sum of every batch's delta per hotel and date."""
+    deltas = spark.read.parquet(os.path.join(out_dir, "daily_production_deltas"))
+    out = deltas.groupBy("property_id", "booked_on").agg(
+        F.sum("bookings").alias("bookings"),
+        F.sum("gross_revenue").cast("decimal(28,2)").alias("gross_revenue"),
+        F.sum("room_revenue").cast("decimal(28,2)").alias("room_revenue"),
+        F.sum("room_nights").alias("room_nights"),
+    )
     return out.withColumn(
         "adr", F.when(F.col("room_nights") > 0, F.col("room_revenue").cast("double") / F.col("room_nights"))
         .otherwise(F.lit(0.0))
     )
 
 
+def _best_line() -> F.Column:
+    return F.struct(F.col("exported_at").alias("k1"), F.col("file_id").alias("k2"), (-F.col("line_no")).alias("k3"),
+                    *[F.col(c) for c in PAYLOAD])
+
+
 def stream_otb_exports(landed: DataFrame, otb_lines: DataFrame, out_dir: str, checkpoint_dir: str,
                        available_now: bool = True) -> StreamingQuery:
     """Keep the current OTB table (latest exported snapshot per stay date) as files land.
 
-    The state per hotel and stay date is the maximum of (export time, file id,
-    negated line number, values), so a file exported earlier than one already
-    merged changes only stay dates no newer file holds.  Rejected OTB files
-    are written as they arrive.
+    Each micro-batch writes its best line per hotel and stay date, ordered by
+    (export time, file id, negated line number); a file exported earlier than
+    one already merged therefore changes only stay dates no newer file holds.
+    Rejected OTB files are written as they arrive.
     """
-    lines = clean_otb_lines(landed, otb_lines)
-    best = F.struct(F.col("exported_at").alias("k1"), F.col("file_id").alias("k2"), (-F.col("line_no")).alias("k3"),
-                    *[F.col(c) for c in PAYLOAD])
-    current = lines.groupBy("property_id", "stay_date").agg(F.max(best).alias("best"))
-    path = os.path.join(out_dir, "otb_current_updates")
-
-    def process(updates: DataFrame, batch_id: int) -> None:
-        flat = updates.select("property_id", "stay_date", *[F.col(f"best.{c}").alias(c) for c in PAYLOAD])
-        _write_batch(flat, path, batch_id)
-
-    return _start(current, process, checkpoint_dir, available_now, output_mode="update")
-
-
-def stream_otb_rejects(landed: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
-                       ) -> StreamingQuery:
-    """Write rejected OTB files and their reasons as they land."""
-    path = os.path.join(out_dir, "otb_rejects")
+    path = os.path.join(out_dir, "otb_batch_best")
+    rejects_path = os.path.join(out_dir, "otb_rejects")
 
     def process(files: DataFrame, batch_id: int) -> None:
+        files = files.persist()
         audit = export_file_audit(files).filter(~F.col("accepted") & (F.col("kind") == "otb"))
-        _write_batch(audit.select(*AUDIT_COLUMNS), path, batch_id)
+        _write_batch(audit.select(*AUDIT_COLUMNS), rejects_path, batch_id)
+        lines = clean_otb_lines(files, lines_of_batch(files, otb_lines))
+        best = lines.groupBy("property_id", "stay_date").agg(F.max(_best_line()).alias("best"))
+        _write_batch(best, path, batch_id)
+        files.unpersist()
 
     return _start(landed, process, checkpoint_dir, available_now)
 
 
 def read_current_otb(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current OTB table: the latest emitted row of each hotel and stay date."""
-    updates = spark.read.parquet(os.path.join(out_dir, "otb_current_updates"))
-    latest = updates.groupBy("property_id", "stay_date").agg(F.max(F.struct("batch_id", *PAYLOAD)).alias("v"))
-    return latest.select("property_id", "stay_date", *[F.col(f"v.{c}").alias(c) for c in PAYLOAD]).select(
+    """Current OTB table: the best line over all batches per hotel and stay date."""
+    batches = spark.read.parquet(os.path.join(out_dir, "otb_batch_best"))
+    best = batches.groupBy("property_id", "stay_date").agg(F.max("best").alias("v"))
+    return best.select("property_id", "stay_date", *[F.col(f"v.{c}").alias(c) for c in PAYLOAD]).select(
         *OTB_COLUMNS
     )
-
