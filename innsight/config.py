@@ -1,7 +1,7 @@
 """Keyword lists and business constants used by the reports.
 
-The values are the business rules of the dashboard the reports reproduce; they
-are kept here, in one place, so a revenue team can review or extend them.
+The values are the business rules the reports apply; they are kept here, in
+one place, so a revenue team can review or extend them.
 """
 
 from __future__ import annotations

@@ -52,7 +52,8 @@ def production_attainment(kpis: DataFrame, anchors: DataFrame, budget: DataFrame
                           days: int = config.PRODUCTION_OCC_DAYS) -> DataFrame:
     """Month-to-date bookings made against the month's budget, per hotel.
 
-    Occupancy uses ``days`` (30) for every month, as the dashboard does.
+    Occupancy uses ``days`` (30 by default) for every month, a fixed month length
+    for month-to-date comparisons.
     """
     cur = kpis.filter((F.col("grain") == "monthly") & (F.col("period") == "current")).select(
         "property_id", "gross_revenue", "room_nights", "adr"

@@ -20,7 +20,7 @@ from innsight.plans.ingest import write_table
 
 
 def production_scorecard(bookings: DataFrame, anchors: DataFrame, budget: DataFrame, hotels: DataFrame) -> DataFrame:
-    """Every production dashboard figure per hotel and grain, in one row."""
+    """Every production figure a morning report shows, per hotel and grain, in one row."""
     keys = ["property_id", "grain"]
     bookings = recent_bookings(bookings, anchors)
     bounds = period_bounds(anchors).filter(F.col("period") == "current").select(*keys, "start_on", "end_on")

@@ -16,7 +16,7 @@ NUMBER = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?")
 DATE = re.compile(r"(\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{4}\.\d{2}\.\d{2}|\d{8})( \d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?")
 
 
-def ref_decimal(s):
+def rule_decimal(s):
     if s is None:
         return None
     t = s.strip(WHITE_SPACE_CHARS)
@@ -29,22 +29,22 @@ def ref_decimal(s):
     return d if abs(d) < Decimal(10) ** 28 else None
 
 
-def ref_money(s):
-    d = ref_decimal(s)
+def rule_money(s):
+    d = rule_decimal(s)
     if d is None:
         return None
     q = d.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
     return q if abs(q) < Decimal(10) ** 16 else None
 
 
-def ref_whole(s):
-    d = ref_decimal(s)
+def rule_whole(s):
+    d = rule_decimal(s)
     if d is None or d != d.to_integral_value() or not -(2 ** 31) <= d < 2 ** 31:
         return None
     return int(d)
 
 
-def ref_date(s):
+def rule_date(s):
     if s is None:
         return None
     t = s.strip(WHITE_SPACE_CHARS)
@@ -76,13 +76,13 @@ dates = st.one_of(
 
 @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(pad, numbers, pad, pad, dates, pad), min_size=40, max_size=80))
-def test_parsers_match_reference(spark, cells):
+def test_parsers_match_plain_python_rules(spark, cells):
     rows = [(a + n + b, c + x + e) for a, n, b, c, x, e in cells] + [(None, None)]
     df = spark.createDataFrame(rows, "n string, d string")
     got = df.select(
         "n", "d", parse_money("n").alias("money"), parse_whole("n").alias("whole"), parse_date("d").alias("date")
     ).collect()
     for r in got:
-        assert r["money"] == ref_money(r["n"]), r["n"]
-        assert r["whole"] == ref_whole(r["n"]), r["n"]
-        assert r["date"] == ref_date(r["d"]), r["d"]
+        assert r["money"] == rule_money(r["n"]), r["n"]
+        assert r["whole"] == rule_whole(r["n"]), r["n"]
+        assert r["date"] == rule_date(r["d"]), r["d"]
