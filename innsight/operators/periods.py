@@ -100,3 +100,23 @@ def recent_bookings(bookings: DataFrame, anchors: DataFrame) -> DataFrame:
     if start is None:
         return bookings
     return bookings.filter(F.col("booked_on") >= F.lit(start))
+
+
+def tag_current_and_last_year(bookings: DataFrame, anchors: DataFrame, days: int = 364) -> DataFrame:
+    """Bookings tagged with each current period and its same-time-last-year window.
+
+    The last-year window of a current period is the same dates shifted back by
+    ``days`` (364 keeps weekdays aligned).  Like :func:`tag_periods`, this is
+    one broadcast join to the per-hotel anchor and one projection.
+    """
+    d = F.col("booked_on")
+    tags = []
+    for g, p, s, e in _bounds(F.col("as_of")):
+        if p != "current":
+            continue
+        tags.append(F.when(d.between(s, e), F.struct(F.lit(g).alias("grain"), F.lit("current").alias("period"))))
+        tags.append(F.when(d.between(F.date_sub(s, days), F.date_sub(e, days)),
+                           F.struct(F.lit(g).alias("grain"), F.lit("last_year").alias("period"))))
+    joined = bookings.join(F.broadcast(anchors.select("property_id", "as_of")), "property_id", "inner")
+    tagged = joined.select("*", F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull())).alias("_tag"))
+    return tagged.select(*bookings.columns, "as_of", "_tag.grain", "_tag.period")

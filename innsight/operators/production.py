@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from innsight import config
 from innsight.functions.metrics import change_pct, ratio, ratio_or_zero
 from innsight.functions.text import contains_any, upper_text
-from innsight.operators.periods import grain_spine, period_bounds, tag_periods
+from innsight.operators.periods import grain_spine, period_bounds, tag_current_and_last_year, tag_periods
 
 SEGMENTS = ["FIT", "Group"]
 
@@ -369,3 +369,41 @@ def demand_matrix(bookings: DataFrame, anchors: DataFrame) -> DataFrame:
         .agg(F.sum("room_nights").alias("room_nights"), _money_sum("room_revenue").alias("room_revenue"))
     )
     return sums.withColumn("net_adr", ratio(F.col("room_revenue"), F.col("room_nights")))
+
+
+def production_stly_comparison(bookings: DataFrame, anchors: DataFrame, days: int = 364) -> DataFrame:
+    """Each current period against the same dates a year earlier, per hotel, grain and segment.
+
+    Segments are 'FIT', 'Group' and 'all'; every hotel, grain and segment is
+    listed, with zeros where a window has no bookings.
+    """
+    tagged = tag_current_and_last_year(bookings, anchors, days).withColumn(
+        "segment", F.explode(F.array(F.col("market_segment"), F.lit("all")))
+    )
+    keys = ["property_id", "grain", "segment"]
+    aggs = []
+    for period, prefix in (("current", "cur"), ("last_year", "stly")):
+        inside = F.col("period") == period
+        aggs += [
+            F.sum(F.when(inside, F.col("room_revenue"))).alias(f"{prefix}_room_revenue"),
+            F.sum(F.when(inside, F.col("room_nights"))).alias(f"{prefix}_room_nights"),
+        ]
+    sums = tagged.groupBy(*keys).agg(*aggs)
+    spine = grain_spine(anchors).select(
+        "property_id", "grain", F.explode(F.array(*[F.lit(s) for s in [*SEGMENTS, "all"]])).alias("segment")
+    )
+    out = spine.join(sums, keys, "left").select(
+        *keys,
+        *[F.coalesce(f"{p}_room_revenue", _zero_money()).cast("decimal(28,2)").alias(f"{p}_room_revenue")
+          for p in ("cur", "stly")],
+        *[F.coalesce(f"{p}_room_nights", F.lit(0).cast("long")).alias(f"{p}_room_nights") for p in ("cur", "stly")],
+    )
+    out = out.withColumn("cur_adr", ratio_or_zero(F.col("cur_room_revenue"), F.col("cur_room_nights")))
+    out = out.withColumn("stly_adr", ratio_or_zero(F.col("stly_room_revenue"), F.col("stly_room_nights")))
+    return out.select(
+        *keys, "cur_room_revenue", "stly_room_revenue",
+        change_pct(F.col("cur_room_revenue"), F.col("stly_room_revenue")).alias("room_revenue_change_pct"),
+        "cur_room_nights", "stly_room_nights",
+        (F.col("cur_room_nights") - F.col("stly_room_nights")).alias("room_nights_change"),
+        "cur_adr", "stly_adr", change_pct(F.col("cur_adr"), F.col("stly_adr")).alias("adr_change_pct"),
+    )

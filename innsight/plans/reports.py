@@ -434,3 +434,8 @@ def month_end_attainment_forecast(spark: SparkSession, folder: str) -> DataFrame
     latest = otb_latest_of(p)
     forecast = O.stay_demand_forecast(snaps, latest, files, p.hotels)
     return F_.month_end_attainment_forecast(latest, forecast, files, a, _budget(p))
+
+
+def production_stly_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Current-period bookings against the same dates a year earlier, per hotel, grain and segment."""
+    return A.production_stly_comparison(*_ba(spark, folder))
