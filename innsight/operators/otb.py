@@ -289,3 +289,18 @@ def stay_demand_forecast(snapshots: DataFrame, latest: DataFrame, files: DataFra
         F.coalesce(F.col("samples"), F.lit(0).cast("long")).alias("samples"),
         F.coalesce(F.col("pickup_sd"), F.lit(0.0)).alias("pickup_sd"),
     )
+
+
+def otb_segment_pickup(snapshots: DataFrame, files: DataFrame) -> DataFrame:
+    """FIT and group pickup per stay date between consecutive snapshots of a hotel."""
+    order = _ordered_snapshots(files).filter(F.col("prev_file_id").isNotNull())
+    cur = snapshots.select("file_id", "stay_date", "fit_rooms", "group_rooms")
+    prev = snapshots.select(F.col("file_id").alias("prev_file_id"), "stay_date",
+                            F.col("fit_rooms").alias("prev_fit_rooms"), F.col("group_rooms").alias("prev_group_rooms"))
+    joined = order.join(cur, "file_id").join(prev, ["prev_file_id", "stay_date"])
+    return joined.select(
+        "property_id", "file_id", "prev_file_id", "stay_date",
+        F.datediff(F.to_date("exported_at"), F.to_date("prev_exported_at")).alias("days_between"),
+        "fit_rooms", "prev_fit_rooms", (F.col("fit_rooms") - F.col("prev_fit_rooms")).alias("fit_pickup"),
+        "group_rooms", "prev_group_rooms", (F.col("group_rooms") - F.col("prev_group_rooms")).alias("group_pickup"),
+    )

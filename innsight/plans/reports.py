@@ -439,3 +439,9 @@ def month_end_attainment_forecast(spark: SparkSession, folder: str) -> DataFrame
 def production_stly_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Current-period bookings against the same dates a year earlier, per hotel, grain and segment."""
     return A.production_stly_comparison(*_ba(spark, folder))
+
+
+def otb_segment_pickup(spark: SparkSession, folder: str) -> DataFrame:
+    """FIT and group pickup per stay date between consecutive OTB snapshots."""
+    snaps, files = _snapshots(portfolio(spark, folder))
+    return O.otb_segment_pickup(snaps, files)
