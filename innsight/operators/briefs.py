@@ -9,15 +9,21 @@ its row and never stops the job.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from innsight.operators.periods import grain_spine
 
+# Functions of this module run in Python workers; ship them by value so the
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _na() -> F.Column:
     return F.lit("n/a")

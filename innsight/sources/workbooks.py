@@ -15,11 +15,13 @@ from __future__ import annotations
 import datetime as dt
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,10 @@ from pyspark.sql import types as T
 from innsight.functions.parse import trim_ws
 from innsight.sources.files import TITLE_LINES, booking_lines_from_files, otb_lines_from_files
 
+# Functions of this module run in Python workers; ship them by value so the
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 PKG_REL_NS = {"r": "http://schemas.openxmlformats.org/package/2006/relationships"}
