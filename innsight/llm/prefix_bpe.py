@@ -36,10 +36,10 @@ class PrefixEncoder:
 
         self.words = regex.compile(WORDS.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
         self.vocabulary = vocabulary
-        self.tokens = {i: t for t, i in vocabulary.ids.items()}
-        self.ranks = {pair: rank for rank, pair in enumerate(vocabulary.merges)}
-        self.made = {vocabulary.ids[self.tokens[a] + self.tokens[b]]: (a, b, rank)
-                     for rank, (a, b) in reversed(list(enumerate(vocabulary.merges)))}
+        tokens, merges = {i: t for t, i in vocabulary.ids.items()}, vocabulary.merges()
+        self.ranks = {pair: rank for rank, pair in enumerate(merges)}
+        self.made = {vocabulary.ids[tokens[a] + tokens[b]]: (a, b, rank)
+                     for rank, (a, b) in reversed(list(enumerate(merges)))}
         self.fits: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
         self.edges: dict[tuple[int, int], list[tuple[int, int]]] = {}

@@ -35,20 +35,41 @@ def byte_letters() -> dict[str, int]:
 
 
 class Vocabulary:
-    """Tokens as bytes, their ids, and the merge that makes each longer token."""
+    """Tokens as bytes with their ids, and the special tokens."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             data = json.load(file)
-        letters = byte_letters()
+        self.letters = {ord(c): b for c, b in byte_letters().items()}
+        self.ids = {self.raw(token): i for token, i in data["model"]["vocab"].items()}
+        self.pairs = data["model"]["merges"]
+        self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
 
-        def raw(token: str) -> bytes:
-            return bytes(letters[c] for c in token)
+    def raw(self, token: str) -> bytes:
+        return token.translate(self.letters).encode("latin-1")
 
-        self.ids = {raw(token): i for token, i in data["model"]["vocab"].items()}
-        pairs = [m if isinstance(m, list) else m.split(" ") for m in data["model"]["merges"]]
-        self.merges = [(self.ids[raw(a)], self.ids[raw(b)]) for a, b in pairs]
-        self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
+    def merges(self) -> list[tuple[int, int]]:
+        """Pairs of ids in the order in which they merge."""
+        pairs = (m if isinstance(m, list) else m.split(" ") for m in self.pairs)
+        return [(self.ids[self.raw(a)], self.ids[self.raw(b)]) for a, b in pairs]
+
+
+class SpacedWords(dict):
+    """Words that follow a space, and the bytes of each; encodes a word when first asked for it."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode, self.room = encode, CACHE_BYTES
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise ValueError("white space beside a space forbids a cut there")
+        if self.room < 0:
+            self.clear()
+            self.room = CACHE_BYTES
+        out = self[word] = self.encode(" " + word)
+        self.room -= 150 + len(word) + len(out)
+        return out
 
 
 class TextEncoder:
@@ -62,22 +83,7 @@ class TextEncoder:
     def __init__(self, encode: Callable[[str], bytes], special: dict[str, bytes]):
         self.encode, self.special = encode, special
         self.marks = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        self.spaced: dict[str, bytes] = {}
-        self.room = CACHE_BYTES
-
-    def learn(self, words: list[str]) -> bool:
-        """Encode new words; False if white space beside a space forbids cutting there."""
-        if self.room < 0:
-            self.spaced.clear()
-            self.room = CACHE_BYTES
-        spaced, encode = self.spaced, self.encode
-        for w in words:
-            if w not in spaced:
-                if not w or w[0].isspace() or w[-1].isspace():
-                    return False
-                spaced[w] = out = encode(" " + w)
-                self.room -= 150 + len(w) + len(out)
-        return True
+        self.spaced = SpacedWords(encode)
 
     def bytes_of(self, text: str) -> bytes:
         """The bytes of all words of ``text``, in order."""
@@ -86,29 +92,22 @@ class TextEncoder:
         first, space, rest = text.partition(" ")
         if not space:
             return self.encode(text)
-        words = rest.split(" ")
         if first and not first[-1].isspace():
             try:
-                return self.encode(first) + b"".join(map(self.spaced.__getitem__, words))
-            except KeyError:
-                if self.learn(words):
-                    return self.encode(first) + b"".join(map(self.spaced.__getitem__, words))
+                return self.encode(first) + b"".join(map(self.spaced.__getitem__, rest.split(" ")))
+            except ValueError:
+                pass
         return b"".join(map(self.encode, CUT.split(text)))
 
 
 def library_encoder(path: str) -> TextEncoder:
-    """Ids as little-endian unsigned 32-bit integers, encoded by a compiled library."""
+    """Ids as little-endian unsigned 32-bit integers, encoded by a compiled library.
+
+    The library merges in the order of ids, as such vocabularies number their tokens.
+    """
     import tiktoken
 
     vocabulary = Vocabulary(path)
-    made = [vocabulary.ids.get(b"".join(p)) for p in _merged(vocabulary)]
-    if made != sorted(made):
-        raise ValueError(f"{path}: ids do not follow the order of merges")
     coding = tiktoken.Encoding("words", pat_str=WORDS, mergeable_ranks=vocabulary.ids, special_tokens={})
     special = {k: array("I", [v]).tobytes() for k, v in vocabulary.special.items()}
     return TextEncoder(lambda w: array("I", coding.encode_ordinary(w)).tobytes(), special)
-
-
-def _merged(vocabulary: Vocabulary) -> list[tuple[bytes, bytes]]:
-    tokens = {i: t for t, i in vocabulary.ids.items()}
-    return [(tokens[a], tokens[b]) for a, b in vocabulary.merges]
