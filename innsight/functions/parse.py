@@ -69,9 +69,9 @@ def parse_date(c: Column | str, trimmed: bool = False) -> Column:
 
 
 def parse_decimal(c: Column | str, trimmed: bool = False) -> Column:
-    """Trimmed cell as decimal(38,10) when it is a finite decimal, else null."""
+    """Trimmed cell as decimal(38,20) when it is a finite decimal, else null."""
     t = _col(c) if trimmed else trim_ws(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,10)"))
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,20)"))
 
 
 def parse_money(c: Column | str, trimmed: bool = False) -> Column:

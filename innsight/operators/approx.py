@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innsight.functions.metrics import ratio
+
 # Rank error 1 / QUANTILE_ACCURACY of the group size (0.01% here).
 QUANTILE_ACCURACY = 10_000
 
@@ -63,5 +65,5 @@ def approx_channel_heavy_hitters(bookings: DataFrame, min_share: float = 0.01) -
     return out.select(
         "account",
         F.col("room_nights_est").cast("long").alias("room_nights_est"),
-        (F.col("room_nights_est") / F.col("total") * 100.0).alias("share_pct"),
+        (ratio(F.col("room_nights_est"), F.col("total")) * 100.0).alias("share_pct"),
     )

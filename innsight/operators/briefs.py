@@ -33,8 +33,9 @@ def _num(c: F.Column, decimals: int = 0) -> F.Column:
     return F.coalesce(F.format_number(c.cast("double"), decimals), _na())
 
 
-def _pct(c: F.Column) -> F.Column:
-    return F.coalesce(F.concat(F.format_string("%+.1f", c.cast("double")), F.lit("%")), _na())
+def _pct(c: F.Column, layout: str = "%+.1f%%") -> F.Column:
+    # format_string writes a null as text, so nulls are told apart first.
+    return F.when(c.isNotNull(), F.format_string(layout, c.cast("double"))).otherwise(_na())
 
 
 def production_brief(kpis: DataFrame, comparison: DataFrame, breakfast: DataFrame, digest: DataFrame,
@@ -62,7 +63,7 @@ def production_brief(kpis: DataFrame, comparison: DataFrame, breakfast: DataFram
         F.concat(F.lit("room nights "), _num(F.col("room_nights"))),
         F.concat(F.lit("ADR "), _num(F.col("adr")), F.lit(" ("), _pct(F.col("adr_change_pct")),
                  F.lit(" vs previous)")),
-        F.concat(F.lit("FIT breakfast share "), F.coalesce(F.format_string("%.1f%%", "fit_breakfast_pct"), _na())),
+        F.concat(F.lit("FIT breakfast share "), _pct(F.col("fit_breakfast_pct"), "%.1f%%")),
         F.concat(F.lit("top accounts: "),
                  F.when(F.size("top_accounts") > 0, accounts).otherwise(F.lit("none"))),
     )
@@ -84,7 +85,7 @@ def outlook_brief(anchors: DataFrame, attainment: DataFrame, shortfall: DataFram
         "; ",
         F.concat(F.lit("Hotel "), F.col("property_id").cast("string"), F.lit(", outlook for "),
                  F.date_format("as_of", "MMMM yyyy")),
-        F.concat(F.lit("revenue attainment "), F.coalesce(F.format_string("%.1f%%", "revenue_pct"), _na())),
+        F.concat(F.lit("revenue attainment "), _pct(F.col("revenue_pct"), "%.1f%%")),
         F.concat(F.lit("days left "), F.coalesce(F.col("days_left").cast("string"), _na())),
         F.concat(F.lit("rooms needed per day "), _num(F.col("rn_per_day"), 1)),
         F.concat(F.lit("required ADR "), _num(F.col("required_adr"))),
@@ -104,12 +105,32 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def generate_reports(production: DataFrame, outlook: DataFrame, instruction: str,
-                     text_fn: Callable[[str], str]) -> DataFrame:
+REPORT_INSTRUCTION = (
+    "You are a hotel revenue manager. Write a short morning report from these facts, "
+    "with one recommendation.\n\n"
+)
+
+
+def plain_report(prompt: str) -> str:
+    """A template report writer: the brief's facts as a bulleted list.
+
+    Stands in for a language-model call in scheduled runs; raises on a prompt
+    without facts so that the failure path is exercised like a real service.
+    """
+    _, _, brief = prompt.partition("\n\n")
+    facts = [part.strip() for part in brief.split(";") if part.strip()]
+    if not facts:
+        raise ValueError("brief has no facts")
+    return "\n".join(["Revenue report", *[f"- {f}" for f in facts]])
+
+
+def generate_reports(production: DataFrame, outlook: DataFrame, instruction: str = REPORT_INSTRUCTION,
+                     text_fn: Callable[[str], str] = plain_report, parallel_calls: int = 16) -> DataFrame:
     """Map every brief to report text with ``text_fn``, once per row.
 
     ``prompt`` is the instruction followed by the brief.  ``text_fn`` runs on
-    the executors, one call per row; its failures are caught per row.
+    the executors in up to ``parallel_calls`` tasks, one call per row; its failures
+    are caught per row.
     """
     prompts = production.select(
         "property_id", F.lit("production").alias("kind"), "grain", "brief"
@@ -117,7 +138,7 @@ def generate_reports(production: DataFrame, outlook: DataFrame, instruction: str
         outlook.select("property_id", F.lit("outlook").alias("kind"), F.lit(None).cast("string").alias("grain"),
                        "brief")
     ).select("property_id", "kind", "grain",
-             F.concat(F.lit(instruction), F.lit("\n\n"), F.coalesce(F.col("brief"), F.lit(""))).alias("prompt"))
+             F.concat(F.lit(instruction), F.coalesce(F.col("brief"), F.lit(""))).alias("prompt"))
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -131,17 +152,4 @@ def generate_reports(production: DataFrame, outlook: DataFrame, instruction: str
                     errors.append(f"{type(exc).__name__}: {exc}")
             yield batch.assign(report=reports, error=errors)[[f.name for f in REPORT_SCHEMA.fields]]
 
-    return prompts.mapInPandas(apply, REPORT_SCHEMA)
-
-
-def plain_report(prompt: str) -> str:
-    """A template report writer: the brief's facts as a bulleted list.
-
-    Stands in for a language-model call in scheduled runs; raises on a prompt
-    without facts so that the failure path is exercised like a real service.
-    """
-    _, _, brief = prompt.partition("\n\n")
-    facts = [part.strip() for part in brief.split(";") if part.strip()]
-    if not facts:
-        raise ValueError("brief has no facts")
-    return "\n".join(["Revenue report", *[f"- {f}" for f in facts]])
+    return prompts.repartition(parallel_calls).mapInPandas(apply, REPORT_SCHEMA)

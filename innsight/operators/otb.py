@@ -26,12 +26,13 @@ PAYLOAD = ["weekday_label", "fit_rooms", "group_rooms", "total_rooms", "occ_pct"
            "file_id", "line_no"]
 
 
-def _pick(lines: DataFrame, order_key: list[F.Column], use_max: bool) -> DataFrame:
+def _pick(lines: DataFrame, order_key: list[F.Column], use_max: bool, keep: list[str] | None = None) -> DataFrame:
     pick = F.max if use_max else F.min
-    best = F.struct(*order_key, *[F.col(c) for c in PAYLOAD]).alias("best")
+    payload = [*PAYLOAD, *(keep or [])]
+    best = F.struct(*order_key, *[F.col(c) for c in payload]).alias("best")
     picked = lines.groupBy("property_id", "stay_date").agg(pick(best).alias("best"))
-    return picked.select("property_id", "stay_date", *[F.col(f"best.{c}").alias(c) for c in PAYLOAD]).select(
-        *OTB_COLUMNS
+    return picked.select("property_id", "stay_date", *[F.col(f"best.{c}").alias(c) for c in payload]).select(
+        *OTB_COLUMNS, *(keep or [])
     )
 
 
@@ -41,10 +42,13 @@ def first_received_otb(lines: DataFrame) -> DataFrame:
     return _pick(lines, key, use_max=False)
 
 
-def latest_snapshot_otb(lines: DataFrame) -> DataFrame:
-    """One row per hotel and stay date: latest exported file (ties: larger id), smallest line."""
+def latest_snapshot_otb(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per hotel and stay date: latest exported file (ties: larger id), smallest line.
+
+    ``keep`` names further columns of the winning line to return.
+    """
     key = [F.col("exported_at").alias("k1"), F.col("file_id").alias("k2"), (-F.col("line_no")).alias("k3")]
-    return _pick(lines, key, use_max=True)
+    return _pick(lines, key, use_max=True, keep=keep)
 
 
 def snapshot_rows(lines: DataFrame) -> DataFrame:

@@ -69,8 +69,7 @@ def tag_periods(bookings: DataFrame, anchors: DataFrame, current_only: bool = Fa
             if not current_only or p == "current"
         ]
     )
-    # One row per hotel: its size is bounded by the portfolio, not by bookings.
-    joined = bookings.join(F.broadcast(anchors.select("property_id", "as_of")), "property_id", "inner")
+    joined = bookings.join(anchors.select("property_id", "as_of"), "property_id", "inner")
     tagged = joined.select("*", F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("_tag"))
     return tagged.select(*bookings.columns, "as_of", "_tag.grain", "_tag.period")
 
@@ -107,7 +106,7 @@ def tag_current_and_last_year(bookings: DataFrame, anchors: DataFrame, days: int
 
     The last-year window of a current period is the same dates shifted back by
     ``days`` (364 keeps weekdays aligned).  Like :func:`tag_periods`, this is
-    one broadcast join to the per-hotel anchor and one projection.
+    one join to the per-hotel anchor and one projection.
     """
     d = F.col("booked_on")
     tags = []
@@ -117,6 +116,6 @@ def tag_current_and_last_year(bookings: DataFrame, anchors: DataFrame, days: int
         tags.append(F.when(d.between(s, e), F.struct(F.lit(g).alias("grain"), F.lit("current").alias("period"))))
         tags.append(F.when(d.between(F.date_sub(s, days), F.date_sub(e, days)),
                            F.struct(F.lit(g).alias("grain"), F.lit("last_year").alias("period"))))
-    joined = bookings.join(F.broadcast(anchors.select("property_id", "as_of")), "property_id", "inner")
+    joined = bookings.join(anchors.select("property_id", "as_of"), "property_id", "inner")
     tagged = joined.select("*", F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull())).alias("_tag"))
     return tagged.select(*bookings.columns, "as_of", "_tag.grain", "_tag.period")

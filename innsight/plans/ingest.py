@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.operators.clean import clean_booking_lines, clean_otb_lines
+from innsight.operators.clean import OTB_COLUMNS, clean_booking_lines, clean_otb_lines
 from innsight.operators.enrich import enrich_bookings
 from innsight.operators.otb import first_received_otb, latest_snapshot_otb
 from innsight.session import checkpoint_root
@@ -36,7 +36,7 @@ def write_rejects(export_files: DataFrame, path: str, kind: str | None = None) -
     rejected = audit.filter(~F.col("accepted"))
     if kind:
         rejected = rejected.filter(F.col("kind") == kind)
-    write_table(rejected.coalesce(1), path)
+    write_table(rejected, path)
 
 
 def table_complete(spark: SparkSession, path: str) -> bool:
@@ -67,32 +67,39 @@ def ingest_otb_exports(p: Portfolio, out_dir: str) -> DataFrame:
     return p.spark.read.parquet(path)
 
 
-def merge_otb(existing: DataFrame | None, new_lines: DataFrame, export_files: DataFrame) -> DataFrame:
+def merge_otb(existing: DataFrame | None, new_lines: DataFrame) -> DataFrame:
     """Insert-or-update OTB rows: per hotel and stay date the latest export wins.
 
-    ``existing`` rows carry the ``file_id`` that produced them; its export time
-    is looked up in ``export_files`` so that an older export landing late never
-    replaces a newer row.  Applying files one at a time or all at once gives the
-    same table.
+    Every row carries the ``exported_at`` of its file, so an older export landing
+    late never replaces a newer row, whichever files are known by then.  Applying
+    files one at a time or all at once gives the same table.
     """
-    candidates = new_lines
     if existing is not None:
-        times = export_files.select("file_id", "exported_at", "received_at")
-        candidates = candidates.unionByName(existing.join(times, "file_id"), allowMissingColumns=True)
-    return latest_snapshot_otb(candidates)
+        new_lines = new_lines.unionByName(existing, allowMissingColumns=True)
+    return latest_snapshot_otb(new_lines, keep=["exported_at"])
 
 
 def upsert_otb_snapshots(p: Portfolio, out_dir: str) -> DataFrame:
-    """Merge the accepted OTB files into the current OTB table at ``out_dir/otb_current``."""
+    """Merge the accepted OTB files not merged yet into the current OTB table at ``out_dir/otb_current``.
+
+    ``out_dir/otb_merged`` lists the files already in the table; it is written after
+    the table, so a run that failed in between merges its files again, to no effect.
+    """
     spark = p.spark
-    path = os.path.join(out_dir, "otb_current")
-    existing = spark.read.parquet(path) if table_complete(spark, path) else None
-    merged = merge_otb(existing, clean_otb_lines(p.export_files, p.otb_lines), p.export_files)
+    path, merged_path = os.path.join(out_dir, "otb_current"), os.path.join(out_dir, "otb_merged")
+    files, existing = p.export_files.filter(F.col("kind") == "otb"), None
+    if table_complete(spark, path):
+        existing = spark.read.parquet(path)
+        if table_complete(spark, merged_path):
+            files = files.join(spark.read.parquet(merged_path), "file_id", "left_anti")
+    checkpoint_root(spark)
+    files = files.checkpoint()
+    merged = merge_otb(existing, clean_otb_lines(files, p.otb_lines))
     if existing is not None:
-        checkpoint_root(spark)
-        merged = merged.checkpoint(eager=True)
+        merged = merged.checkpoint()
     write_table(merged, path, ["property_id", "stay_date"])
-    return spark.read.parquet(path)
+    files.select("file_id").write.mode("append").parquet(merged_path)
+    return spark.read.parquet(path).select(*OTB_COLUMNS)
 
 
 def counted_deliveries(export_files: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Writing jobs of (spark, data folder): ingest, merges, scorecards and reports.
 
-Each job writes its tables under ``output_root(spark)/<dataset tag>/`` and
+Each job writes its tables under ``output_root(spark)/<dataset tag>/<job>/`` and
 returns the main table read back from storage.  Reports computed from a written
 bookings or OTB table read that table once instead of re-cleaning raw lines.
 """
@@ -23,46 +23,43 @@ from innsight.sources.exports import AUDIT_COLUMNS
 from innsight.sources.exports import export_file_audit as export_file_audit_view
 from innsight.sources.tables import Portfolio
 
-REPORT_INSTRUCTION = (
-    "You are a hotel revenue manager. Write a short morning report from these facts, "
-    "with one recommendation."
-)
-
-
-def _out(spark: SparkSession, folder: str) -> str:
-    return os.path.join(output_root(spark), dataset_tag(folder))
+def _out(spark: SparkSession, folder: str, job: str) -> str:
+    """Every job writes to a folder of its own, so jobs can run side by side."""
+    return os.path.join(output_root(spark), dataset_tag(folder), job)
 
 
 def ingest_booking_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Write the portfolio bookings table and its rejects; rerunning replaces them."""
-    return I.ingest_booking_exports(Portfolio(spark, folder), _out(spark, folder))
+    return I.ingest_booking_exports(Portfolio(spark, folder), _out(spark, folder, "ingest_booking_exports"))
 
 
 def ingest_otb_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Write the deduplicated OTB table (first received wins) and its rejects."""
-    return I.ingest_otb_exports(Portfolio(spark, folder), _out(spark, folder))
+    return I.ingest_otb_exports(Portfolio(spark, folder), _out(spark, folder, "ingest_otb_exports"))
 
 
 def upsert_otb_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Merge accepted OTB exports into the current OTB table; the latest export wins."""
-    return I.upsert_otb_snapshots(Portfolio(spark, folder), _out(spark, folder))
+    return I.upsert_otb_snapshots(Portfolio(spark, folder), _out(spark, folder, "upsert_otb_snapshots"))
 
 
 def merge_booking_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Write bookings in which a redelivered file replaces its earlier delivery."""
-    return I.replace_redelivered(spark, Portfolio(spark, folder), _out(spark, folder))
+    return I.replace_redelivered(spark, Portfolio(spark, folder), _out(spark, folder, "merge_booking_redeliveries"))
 
 
-def _written_bookings(spark: SparkSession, folder: str) -> tuple[Portfolio, DataFrame, DataFrame]:
+def _written_bookings(spark: SparkSession, folder: str, job: str) -> tuple[Portfolio, DataFrame, DataFrame]:
     p = Portfolio(spark, folder)
-    bookings = I.ingest_booking_exports(p, _out(spark, folder))
-    return p, bookings, booking_anchor(bookings)
+    bookings = I.ingest_booking_exports(p, _out(spark, folder, job))
+    anchors = os.path.join(_out(spark, folder, job), "anchors")
+    I.write_table(booking_anchor(bookings), anchors)
+    return p, bookings, spark.read.parquet(anchors)
 
 
 def production_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Write the production detail tables and the scorecard; return the scorecard."""
-    p, bookings, anchors = _written_bookings(spark, folder)
-    out = os.path.join(_out(spark, folder), "production")
+    p, bookings, anchors = _written_bookings(spark, folder, "production_scorecard")
+    out = os.path.join(_out(spark, folder, "production_scorecard"), "production")
     S.write_production_details(bookings, anchors, out)
     budget = B.resolve_budget(p.budget_targets, p.budget_edits)
     path = os.path.join(out, "scorecard")
@@ -72,10 +69,10 @@ def production_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def outlook_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Write the outlook detail tables and the scorecard; return the scorecard."""
-    p, bookings, anchors = _written_bookings(spark, folder)
-    otb = I.ingest_otb_exports(p, _out(spark, folder))
+    p, bookings, anchors = _written_bookings(spark, folder, "outlook_scorecard")
+    otb = I.ingest_otb_exports(p, _out(spark, folder, "outlook_scorecard"))
     budget = B.resolve_budget(p.budget_targets, p.budget_edits)
-    out = os.path.join(_out(spark, folder), "outlook")
+    out = os.path.join(_out(spark, folder, "outlook_scorecard"), "outlook")
     S.write_outlook_details(otb, anchors, budget, p.hotels, out)
     path = os.path.join(out, "scorecard")
     I.write_table(S.outlook_scorecard(otb, anchors, budget), path)
@@ -115,13 +112,13 @@ def generate_reports(spark: SparkSession, folder: str) -> DataFrame:
     """
     p = Portfolio(spark, folder)
     prod, outlook = _briefs(p, bookings_of(p), otb_of(p))
-    path = os.path.join(_out(spark, folder), "reports")
-    I.write_table(R.generate_reports(prod, outlook, REPORT_INSTRUCTION, R.plain_report), path)
+    path = os.path.join(_out(spark, folder, "generate_reports"), "reports")
+    I.write_table(R.generate_reports(prod, outlook), path)
     return spark.read.parquet(path)
 
 
 def export_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Classify every delivered file and write the rejected ones, with reasons, as a table."""
     p = Portfolio(spark, folder)
-    I.write_rejects(p.export_files, os.path.join(_out(spark, folder), "file_rejects"))
+    I.write_rejects(p.export_files, os.path.join(_out(spark, folder, "export_file_audit"), "file_rejects"))
     return export_file_audit_view(p.export_files).select(*AUDIT_COLUMNS)

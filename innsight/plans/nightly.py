@@ -8,10 +8,12 @@ every step overwrites its own output, so redoing a step is harmless.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from innsight.operators import briefs as R
@@ -23,11 +25,6 @@ from innsight.plans import scorecards as S
 from innsight.session import dataset_tag, output_root
 from innsight.sources.tables import Portfolio
 
-REPORT_INSTRUCTION = (
-    "You are a hotel revenue manager. Write a short morning report from these facts, "
-    "with one recommendation."
-)
-
 STEP_SCHEMA = T.StructType([
     T.StructField("step", T.StringType()),
     T.StructField("path", T.StringType()),
@@ -77,7 +74,7 @@ def nightly_report_run(p: Portfolio, out_dir: str, text_fn: Callable[[str], str]
         att = B.otb_month_attainment(otb, anchors, budget())
         short = B.budget_shortfall(att)
         outlook = R.outlook_brief(anchors, att, short, B.shortfall_status(short, att))
-        I.write_table(R.generate_reports(prod, outlook, REPORT_INSTRUCTION, text_fn), path("reports"))
+        I.write_table(R.generate_reports(prod, outlook, text_fn=text_fn), path("reports"))
 
     steps = [
         ("bookings", path("bookings"), bookings_step),
@@ -96,7 +93,21 @@ def nightly_report_run(p: Portfolio, out_dir: str, text_fn: Callable[[str], str]
     return spark.createDataFrame(status, STEP_SCHEMA)
 
 
-def nightly_report_run_for(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
-    """Nightly run over a data folder, its tables under the session's output root."""
-    run = run_id or "nightly"
-    return nightly_report_run(Portfolio(spark, folder), os.path.join(output_root(spark), dataset_tag(folder), run))
+def input_state(p: Portfolio) -> str:
+    """A tag that changes when files are delivered or budgets change."""
+    parts = []
+    for table in (p.export_files, p.hotels, p.budget_targets, p.budget_edits):
+        row = table.select(F.xxhash64(*table.columns).alias("h")).agg(
+            F.count(F.lit(1)), F.coalesce(F.sum(F.col("h").cast("decimal(38,0)")), F.lit(0))).first()
+        parts.append(f"{row[0]}:{row[1]}")
+    return hashlib.sha1(",".join(parts).encode()).hexdigest()[:12]
+
+
+def nightly_report_run_for(spark: SparkSession, folder: str) -> DataFrame:
+    """Nightly run over a data folder, its tables under the session's output root.
+
+    Each state of the input has a run of its own: new deliveries start a new one, and
+    starting again on the same input resumes or skips what was done.
+    """
+    p = Portfolio(spark, folder)
+    return nightly_report_run(p, os.path.join(output_root(spark), dataset_tag(folder), f"nightly-{input_state(p)}"))

@@ -55,4 +55,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def dataset_tag(folder: str) -> str:
     """Short stable tag of an input folder, to keep outputs of datasets apart."""
-    return hashlib.sha1(os.path.abspath(folder).encode("utf-8")).hexdigest()[:12]
+    return hashlib.sha1((folder if "://" in folder else os.path.abspath(folder)).encode("utf-8")).hexdigest()[:12]

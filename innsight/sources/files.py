@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 from innsight import config
 from innsight.functions.parse import trim_ws
 
-# Upper bound on cells per data line the parser keeps (exports carry 16-20).
-MAX_CELLS = 64
+# A record ends at the first line break outside quotes; a quote without a partner is plain text.
+RECORD = r'(?:[^"\n]++|"[^"]*+"|")*+\n'
+
+# A cell with the comma before it; in a quoted cell two quotes stand for one.
+CELL = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 # Our booking column -> export header text, plus the free-text remarks column.
 BOOKING_HEADERS = {v: k for k, v in config.PRODUCTION_HEADERS.items()}
@@ -32,8 +35,19 @@ REMARKS_HEADER = "비고"
 
 TITLE_LINES = {"production": 2, "otb": 3}
 
-# A text no export cell holds, so that no cell is read as null.
-NO_NULL_TEXT = "\u0000<no-null>\u0000"
+
+def split_records(text: F.Column) -> F.Column:
+    """The CSV records of a text, without their line ends; quoted cells may span lines."""
+    found = F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(RECORD), F.lit(0))
+    return F.transform(found, lambda record: F.regexp_replace(record, r"\r?\n$", ""))
+
+
+def split_cells(record: F.Column) -> F.Column:
+    """All cells of a CSV record, unquoted, however many there are."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CELL), F.lit(1))
+    return F.transform(found, lambda cell: F.when(
+        cell.startswith('"'), F.replace(F.regexp_replace(cell, r'^"|"([^",]*)$', "$1"), F.lit('""'), F.lit('"')),
+    ).otherwise(cell))
 
 
 def read_export_files(spark: SparkSession, paths: str | list[str], kind: str) -> tuple[DataFrame, DataFrame]:
@@ -45,8 +59,12 @@ def read_export_files(spark: SparkSession, paths: str | list[str], kind: str) ->
     ``byte_size``.  ``raw lines`` has one row per non-blank data line:
     ``file_id``, ``line_no`` (1-based position in the file) and ``cells``.
     """
+    return parse_export_files(spark.read.format("binaryFile").load(paths), kind)
+
+
+def parse_export_files(raw: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+    """As :func:`read_export_files`, for files given as ``path``, ``length`` and ``content``."""
     titles = TITLE_LINES[kind]
-    raw = spark.read.format("binaryFile").load(paths)
     per_file = raw.select(
         F.col("path").alias("file_path"),
         F.xxhash64("path").alias("file_id"),
@@ -56,7 +74,7 @@ def read_export_files(spark: SparkSession, paths: str | list[str], kind: str) ->
         # Invalid byte sequences read as U+FFFD, so titles and header stay visible.
         F.make_valid_utf8("content").cast("string").alias("text"),
     )
-    per_file = per_file.withColumn("lines", F.split(F.col("text"), r"\r?\n", -1))
+    per_file = per_file.withColumn("lines", split_records(F.col("text")))
     # Header: the first non-blank line after the title lines, found with
     # linear array functions (no per-element indexing into the line array).
     blank = F.transform("lines", lambda line: trim_ws(line) == "")
@@ -74,35 +92,21 @@ def read_export_files(spark: SparkSession, paths: str | list[str], kind: str) ->
         *[F.try_element_at("lines", F.lit(i)).alias(f"title_line{i}") if i <= titles else F.lit(None).cast("string")
           .alias(f"title_line{i}") for i in (1, 2, 3)],
         header_line.alias("header_line"),
-        F.size(F.split(header_line, ",", -1)).cast("int").alias("n_columns"),
+        F.size(split_cells(header_line)).cast("int").alias("n_columns"),
         F.col("byte_size").cast("long").alias("byte_size"),
     )
-    schema = ", ".join(f"c{i:02d} STRING" for i in range(1, MAX_CELLS + 1))
     lines = per_file.filter(F.col("header").isNotNull() & F.col("utf8")).select(
         "file_id", F.col("header.pos").alias("header_pos"), F.posexplode("lines").alias("pos", "line")
     ).select("file_id", (F.col("pos") + 1).cast("int").alias("line_no"), "header_pos", "line")
     lines = lines.filter((F.col("line_no") > F.col("header_pos")) & (trim_ws("line") != ""))
     # Empty cells stay empty text; only cells past the end of a line are null.
-    # The field count is the number of commas outside quoted cells, plus one.
-    options = {"mode": "PERMISSIVE", "nullValue": NO_NULL_TEXT}
-    unquoted = F.regexp_replace("line", r'"([^"]|"")*"', "")
-    parsed = lines.select(
-        "file_id", "line_no", F.from_csv("line", schema, options).alias("r"),
-        F.least(F.size(F.split(unquoted, ",", -1)), F.lit(MAX_CELLS)).alias("n"),
-    )
-    parsed = parsed.select(
-        "file_id", "line_no", "n", F.array(*[F.col(f"r.c{i:02d}") for i in range(1, MAX_CELLS + 1)]).alias("all"),
-    )
-    cells = parsed.select(
-        "file_id", "line_no",
-        F.transform(F.slice("all", 1, F.col("n")), lambda c: F.coalesce(c, F.lit(""))).alias("cells"),
-    )
+    cells = lines.select("file_id", "line_no", split_cells(F.col("line")).alias("cells"))
     return files, cells
 
 
 def booking_lines_from_files(files: DataFrame, cells: DataFrame) -> DataFrame:
     """Booking lines named by header: each file's header text picks its cells."""
-    headers = files.select("file_id", F.transform(F.split("header_line", ",", -1), lambda p: trim_ws(p)).alias("h"))
+    headers = files.select("file_id", F.transform(split_cells(F.col("header_line")), lambda p: trim_ws(p)).alias("h"))
     joined = cells.join(headers, "file_id")
 
     def cell(header_text: str) -> F.Column:

@@ -15,10 +15,9 @@ tables.  Three continuous jobs run on that stream, all with ``foreachBatch``:
   and stay date (latest export, then larger file id, then smaller line); the
   current table is the best over all batches, whatever order files land in.
 
-Each micro-batch reads only the lines of its own files: the batch's file ids
-(at most ``maxFilesPerTrigger`` of them) become an ``IN`` filter that reaches
-the Parquet scan of the line table, instead of a stream-static join that
-would scan the whole table every batch.  Progress lives in the query
+Each job is given a function that reads the line table.  It is called in every
+micro-batch, so lines that landed after the stream started are there, and the
+lines meet the batch's files in a join.  Progress lives in the query
 checkpoint, so a restart neither skips nor repeats a file, and each batch
 writes into its own ``batch_id`` partition with dynamic partition overwrite:
 a batch replayed after a failure replaces its own output instead of adding a
@@ -28,6 +27,7 @@ second copy.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,17 +84,7 @@ def _start(stream: DataFrame, fn, checkpoint_dir: str, available_now: bool) -> S
     return writer.start()
 
 
-def lines_of_batch(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Lines of the files in one micro-batch, selected by a pushed-down ``IN`` filter.
-
-    The batch holds at most ``maxFilesPerTrigger`` files, so its id list is
-    small and bounded.
-    """
-    ids = [r["file_id"] for r in files.select("file_id").distinct().collect()]
-    return lines.filter(F.col("file_id").isin(ids))
-
-
-def stream_booking_exports(landed: DataFrame, booking_lines: DataFrame, out_dir: str, checkpoint_dir: str,
+def stream_booking_exports(landed: DataFrame, read_lines: Callable[[], DataFrame], out_dir: str, checkpoint_dir: str,
                            available_now: bool = True) -> StreamingQuery:
     """Continuously validate, clean, enrich and append each landed booking export."""
     bookings_path = os.path.join(out_dir, "bookings")
@@ -104,8 +94,7 @@ def stream_booking_exports(landed: DataFrame, booking_lines: DataFrame, out_dir:
         files = files.persist()
         audit = export_file_audit(files).filter(~F.col("accepted") & (F.col("kind") == "production"))
         _write_batch(audit.select(*AUDIT_COLUMNS), rejects_path, batch_id)
-        lines = lines_of_batch(files, booking_lines)
-        _write_batch(enrich_bookings(clean_booking_lines(files, lines)), bookings_path, batch_id)
+        _write_batch(enrich_bookings(clean_booking_lines(files, read_lines())), bookings_path, batch_id)
         files.unpersist()
 
     return _start(landed, process, checkpoint_dir, available_now)
@@ -119,7 +108,7 @@ def read_appended(spark: SparkSession, path: str, columns: list[str] | None = No
 DAILY_SUMS = ["bookings", "gross_revenue", "room_revenue", "room_nights"]
 
 
-def streaming_daily_production(landed: DataFrame, booking_lines: DataFrame, out_dir: str, checkpoint_dir: str,
+def streaming_daily_production(landed: DataFrame, read_lines: Callable[[], DataFrame], out_dir: str, checkpoint_dir: str,
                                available_now: bool = True) -> StreamingQuery:
     """Keep daily production per hotel and booking date up to date as files land.
 
@@ -130,7 +119,7 @@ def streaming_daily_production(landed: DataFrame, booking_lines: DataFrame, out_
 
     def process(files: DataFrame, batch_id: int) -> None:
         files = files.persist()
-        bookings = enrich_bookings(clean_booking_lines(files, lines_of_batch(files, booking_lines)))
+        bookings = enrich_bookings(clean_booking_lines(files, read_lines()))
         delta = bookings.filter(F.col("booked_on").isNotNull()).groupBy("property_id", "booked_on").agg(
             F.count(F.lit(1)).alias("bookings"),
             F.sum("gross_revenue").alias("gross_revenue"),
@@ -163,7 +152,7 @@ def _best_line() -> F.Column:
                     *[F.col(c) for c in PAYLOAD])
 
 
-def stream_otb_exports(landed: DataFrame, otb_lines: DataFrame, out_dir: str, checkpoint_dir: str,
+def stream_otb_exports(landed: DataFrame, read_lines: Callable[[], DataFrame], out_dir: str, checkpoint_dir: str,
                        available_now: bool = True) -> StreamingQuery:
     """Keep the current OTB table (latest exported snapshot per stay date) as files land.
 
@@ -179,7 +168,7 @@ def stream_otb_exports(landed: DataFrame, otb_lines: DataFrame, out_dir: str, ch
         files = files.persist()
         audit = export_file_audit(files).filter(~F.col("accepted") & (F.col("kind") == "otb"))
         _write_batch(audit.select(*AUDIT_COLUMNS), rejects_path, batch_id)
-        lines = clean_otb_lines(files, lines_of_batch(files, otb_lines))
+        lines = clean_otb_lines(files, read_lines())
         best = lines.groupBy("property_id", "stay_date").agg(F.max(_best_line()).alias("best"))
         _write_batch(best, path, batch_id)
         files.unpersist()

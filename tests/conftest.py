@@ -89,6 +89,8 @@ def write_portfolio(folder: str, export_files=(), booking_lines=(), otb_lines=()
     for name in TABLES:
         df = frames[name]
         table = pa.Table.from_pandas(df, preserve_index=False)
+        # Columns without any value are text.
+        table = table.cast(pa.schema([f if f.type != pa.null() else pa.field(f.name, pa.string()) for f in table.schema]))
         for col, typ in decimals.get(name, {}).items():
             values = [None if v is None or (isinstance(v, float) and math.isnan(v)) else Decimal(str(v))
                       for v in df[col]]

@@ -77,10 +77,11 @@ def test_upsert_one_file_at_a_time_equals_all_at_once(spark, folder, scratch_dir
     chunks = [files[i::4] for i in range(4)]
     for k, chunk in enumerate(chunks):
         step = lines.filter(F.col("file_id").isin(chunk))
-        merged = I.merge_otb(table, step, p.export_files)
+        merged = I.merge_otb(table, step)
         path = os.path.join(scratch_dir, f"otb_{k}")
         merged.write.parquet(path)
         table = spark.read.parquet(path)
+    table = table.drop("exported_at")
     assert table.exceptAll(all_at_once).count() == 0 and all_at_once.exceptAll(table).count() == 0
 
 
@@ -109,7 +110,7 @@ def test_generate_reports_records_failures(spark):
     prod = spark.createDataFrame([(1, "daily", "a; b"), (2, "weekly", "")],
                                  "property_id long, grain string, brief string")
     outlook = spark.createDataFrame([(3, "c")], "property_id long, brief string")
-    out = {r["property_id"]: r for r in briefs.generate_reports(prod, outlook, "Write:", briefs.plain_report).collect()}
+    out = {r["property_id"]: r for r in briefs.generate_reports(prod, outlook, "Write:\n\n").collect()}
     assert out[1]["error"] is None and "- a" in out[1]["report"]
     assert out[2]["report"] is None and "no facts" in out[2]["error"]
     assert out[3]["kind"] == "outlook" and out[3]["grain"] is None and out[3]["prompt"].startswith("Write:")
