@@ -95,13 +95,16 @@ def evolve(population: list[list[list[int]]], lengths: list[int], limit: int, ge
     def cost(packing: list[list[int]]) -> tuple[int, float]:
         return len(packing), -sum(sum(lengths[i] for i in b) ** 2 for b in packing)
 
-    population = sorted(population, key=cost)
+    if min(map(len, population)) <= least:
+        return min(population, key=len)
+    ranked = sorted(((cost(p), p) for p in population), key=lambda c: c[0])
     for _ in range(generations):
-        if len(population[0]) <= least:
+        if len(ranked[0][1]) <= least:
             break
-        giver, taker = rng.sample(population, 2) if len(population) > 1 else population * 2
-        population = sorted([*population, crossover(giver, taker, lengths, limit, rng)], key=cost)[:6]
-    return population[0]
+        giver, taker = rng.sample(ranked, 2) if len(ranked) > 1 else ranked * 2
+        child = crossover(giver[1], taker[1], lengths, limit, rng)
+        ranked = sorted([*ranked, (cost(child), child)], key=lambda c: c[0])[:6]
+    return ranked[0][1]
 
 
 def island(lengths: list[int], elites: list[list[int]], limit: int, seed: int) -> list[int]:
@@ -115,7 +118,8 @@ def island(lengths: list[int], elites: list[list[int]], limit: int, seed: int) -
         population.append(list(bins.values()))
     if not population:
         population = [best_fit(list(range(len(lengths))), lengths, [], limit)]
-    while len(population[0]) > math.ceil(sum(lengths) / limit) and len(population) < 4:
+    least = math.ceil(sum(lengths) / limit)
+    while min(map(len, population)) > least and len(population) < 4:
         # Newcomers start from random sequences of a packing and best-fit the rest.
         kept = rng.sample(population[0], len(population[0]) // 2)
         inside = {i for b in kept for i in b}
