@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CUT = re.compile(r"(?<=\S)(?= \S)")
+ENDS = ",."
 CACHE_BYTES = 250_000_000
 
 
@@ -60,6 +61,7 @@ class SpacedWords(dict):
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self.encode, self.room = encode, CACHE_BYTES
+        self.ends = {mark: encode(mark) for mark in ENDS}
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
@@ -67,7 +69,10 @@ class SpacedWords(dict):
         if self.room < 0:
             self.clear()
             self.room = CACHE_BYTES
-        out = self[word] = self.encode(" " + word)
+        if word[-1] in ENDS and word[:-1].isalpha():  # letters and a mark after them never share a token
+            out = self[word] = self[word[:-1]] + self.ends[word[-1]]
+        else:
+            out = self[word] = self.encode(" " + word)
         self.room -= 150 + len(word) + len(out)
         return out
 
