@@ -15,10 +15,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.operators.clean import OTB_COLUMNS, clean_booking_lines, clean_otb_lines
+from innsight.operators.clean import (
+    OTB_COLUMNS, clean_booking_lines, clean_otb_lines, drop_total_rows, filter_active_status, type_booking_cells,
+    type_otb_lines,
+)
+from innsight.operators.coverage import bookings_by_period, covering_files
 from innsight.operators.enrich import enrich_bookings
 from innsight.operators.otb import first_received_otb, latest_snapshot_otb
 from innsight.session import checkpoint_root
+from innsight.sources.deliveries import named_cells, read_deliveries
 from innsight.sources.exports import AUDIT_COLUMNS, accepted_files, export_file_audit
 from innsight.sources.tables import Portfolio
 
@@ -125,3 +130,50 @@ def replace_redelivered(spark: SparkSession, p: Portfolio, out_dir: str) -> Data
     path = os.path.join(out_dir, "bookings_by_delivery")
     write_table(merge_booking_redeliveries(p.export_files, p.booking_lines), path, ["property_id", "booked_on"])
     return spark.read.parquet(path)
+
+
+def reconcile_overlapping_exports(p: Portfolio, out_dir: str) -> DataFrame:
+    """Write the bookings in which the newest export covering a date decides it.
+
+    One pass writes two tables: ``owned=true`` holds the bookings, ``owned=false`` the
+    lines dated outside their file's period.
+    """
+    bookings = enrich_bookings(clean_booking_lines(p.export_files, p.booking_lines))
+    path = os.path.join(out_dir, "bookings_by_period")
+    split = bookings_by_period(bookings, covering_files(p.export_files))
+    split.write.mode("overwrite").partitionBy("owned").parquet(path)
+    return p.spark.read.schema(split.schema).parquet(path).filter("owned").drop("owned")
+
+
+def _read_once(p: Portfolio, out_dir: str, kind: str) -> DataFrame:
+    """The deliveries' records, each file parsed once; rejected files go to a table of their own.
+
+    Total rows and guest names are gone before anything is written.
+    """
+    records = named_cells(read_deliveries(p.raw_files, kind), kind)
+    if kind == "production":
+        rejected = records.filter(F.col("reason").isNotNull())
+        records = drop_total_rows(records.filter(F.col("reason").isNull())).unionByName(rejected).drop("guest_name")
+    path = os.path.join(out_dir, "records")
+    write_table(records, path)
+    records = p.spark.read.parquet(path)
+    write_table(records.filter(F.col("reason").isNotNull()).select("file_id", "property_id", "received_at", "reason"),
+                os.path.join(out_dir, "rejects"))
+    return records.filter(F.col("reason").isNull()).withColumnRenamed("record_no", "line_no")
+
+
+def import_booking_deliveries(p: Portfolio, out_dir: str) -> DataFrame:
+    """Write the enriched bookings of all delivered booking files, and the rejected files."""
+    bookings = enrich_bookings(type_booking_cells(filter_active_status(_read_once(p, out_dir, "production"))))
+    path = os.path.join(out_dir, "bookings")
+    write_table(bookings.drop("departure_on").withColumnRenamed("line_no", "record_no"), path,
+                ["booked_on", "property_id"])
+    return p.spark.read.parquet(path)
+
+
+def import_otb_deliveries(p: Portfolio, out_dir: str) -> DataFrame:
+    """Write one row per hotel and stay date of all delivered OTB files, and the rejected files."""
+    otb = first_received_otb(type_otb_lines(_read_once(p, out_dir, "otb")))
+    path = os.path.join(out_dir, "otb")
+    write_table(otb.withColumnRenamed("line_no", "record_no"), path, ["property_id", "stay_date"])
+    return p.spark.read.parquet(path)

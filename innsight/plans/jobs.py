@@ -122,3 +122,18 @@ def export_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     p = Portfolio(spark, folder)
     I.write_rejects(p.export_files, os.path.join(_out(spark, folder, "export_file_audit"), "file_rejects"))
     return export_file_audit_view(p.export_files).select(*AUDIT_COLUMNS)
+
+
+def reconcile_overlapping_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings without double counting: the newest export covering a booking date decides it."""
+    return I.reconcile_overlapping_exports(Portfolio(spark, folder), _out(spark, folder, "reconcile_overlapping_exports"))
+
+
+def import_booking_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Import bookings from the delivered files' bytes, text and workbooks."""
+    return I.import_booking_deliveries(Portfolio(spark, folder), _out(spark, folder, "import_booking_deliveries"))
+
+
+def import_otb_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Import the on-the-books table from the delivered files' bytes, text and workbooks."""
+    return I.import_otb_deliveries(Portfolio(spark, folder), _out(spark, folder, "import_otb_deliveries"))

@@ -12,15 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from innsight import config
 from innsight.operators import approx as Q
 from innsight.operators import budget as B
+from innsight.operators import coverage as C
+from innsight.operators import demand as D
 from innsight.operators import forecast as F_
 from innsight.operators import history as H
 from innsight.operators import otb as O
+from innsight.operators import pricing as P
 from innsight.operators import production as A
 from innsight.operators.clean import coercion_audit as _coercion_audit
 from innsight.operators.clean import clean_booking_lines as _clean_booking_lines
-from innsight.operators.clean import clean_otb_lines, lines_of_accepted_files
+from innsight.operators.clean import clean_otb_lines, drop_total_rows, lines_of_accepted_files
 from innsight.operators.periods import period_bounds as _period_bounds
 from innsight.plans.inputs import anchors_of, bookings_of, otb_latest_of, otb_of, portfolio
+from innsight.sources.deliveries import workbook_records
 from innsight.sources.exports import AUDIT_COLUMNS, accepted_files
 from innsight.sources.exports import export_file_audit as _export_file_audit
 from innsight.sources.exports import resolve_export_headers as _resolve_export_headers
@@ -445,3 +449,49 @@ def otb_segment_pickup(spark: SparkSession, folder: str) -> DataFrame:
     """FIT and group pickup per stay date between consecutive OTB snapshots."""
     snaps, files = _snapshots(portfolio(spark, folder))
     return O.otb_segment_pickup(snaps, files)
+
+
+# ---- coverage, pricing and demand ---------------------------------------------
+
+def read_xlsx_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """All records of the booking and OTB workbooks among the delivered files, as text."""
+    return workbook_records(portfolio(spark, folder).raw_files)
+
+
+def booking_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of booking dates that no accepted export of a hotel covers."""
+    return C.booking_coverage_gaps(C.covering_files(portfolio(spark, folder).export_files))
+
+
+def production_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Each booking month as it stood at every later month end, up to a year on."""
+    p = portfolio(spark, folder)
+    return C.production_as_known(bookings_of(p), C.covering_files(p.export_files))
+
+
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Room revenue change between periods per account and country: volume and rate."""
+    return P.revenue_change_drivers(*_ba(spark, folder))
+
+
+def like_for_like_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's net rate against other accounts' for the same room type and arrival date."""
+    return P.like_for_like_rates(bookings_of(portfolio(spark, folder)))
+
+
+def city_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly occupancy, rate and RevPAR of each hotel against the others in its city."""
+    return P.city_benchmark(revpar_by_month(spark, folder), portfolio(spark, folder).hotels)
+
+
+def overbooking_limits(spark: SparkSession, folder: str, risk: float = 0.05) -> DataFrame:
+    """Rooms each hotel can sell per future stay date at a small risk of turning guests away."""
+    p = portfolio(spark, folder)
+    lines = drop_total_rows(lines_of_accepted_files(p.export_files, p.booking_lines, "production"))
+    return D.overbooking_limits(otb_latest_of(p), D.loss_rates(lines), p.hotels, risk)
+
+
+def pace_shift_dates(spark: SparkSession, folder: str, threshold: float = 3.5) -> DataFrame:
+    """Stay dates whose booking speed between two snapshots departs from the usual."""
+    snaps, files = _snapshots(portfolio(spark, folder))
+    return D.pace_shift_dates(O.otb_pickup(snaps, files), files, threshold)

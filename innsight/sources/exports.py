@@ -74,7 +74,7 @@ def accepted_files(export_files: DataFrame, kind: str) -> DataFrame:
     One projection of the file table (no self-join), so the planner sees its
     true size and can broadcast it to the line table.
     """
-    extra = [c for c in ("file_name", "exported_at", "received_at") if c in export_files.columns]
+    extra = [c for c in ("file_name", "exported_at", "received_at", "title_line2") if c in export_files.columns]
     audit = _audited(export_files.filter(F.col("kind") == kind), extra)
     return audit.filter(F.col("accepted")).select("file_id", "property_id", "has_guest_name", *extra)
 

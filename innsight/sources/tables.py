@@ -8,6 +8,7 @@ A data folder holds one Parquet dataset per table:
 * ``export_files``    -- one row per delivered PMS export file.
 * ``booking_lines``   -- data lines of production exports, cells as text.
 * ``otb_lines``       -- data lines of OTB exports, cells as text by position.
+* ``raw_files``       -- delivered files as the bytes that landed (optional).
 
 Only the columns a job selects are read (Parquet column pruning), and filters
 on these tables reach the scan as pushed filters.
@@ -37,7 +38,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Portfolio:
-    """The six input tables of one data folder, read lazily.
+    """The input tables of one data folder, read lazily.
 
     ``Portfolio(spark, folder).booking_lines`` is a plain DataFrame; nothing is
     read until an action runs, and each job touches only what it needs.
@@ -73,3 +74,7 @@ class Portfolio:
     @property
     def otb_lines(self) -> DataFrame:
         return self.table("otb_lines")
+
+    @property
+    def raw_files(self) -> DataFrame:
+        return self.table("raw_files")

@@ -78,7 +78,10 @@ def _date_styles(book: zipfile.ZipFile) -> set[int]:
 
 def _serial_text(value: str) -> str:
     serial = float(value)
-    moment = dt.datetime(1899, 12, 30) + dt.timedelta(days=serial)
+    try:
+        moment = dt.datetime(1899, 12, 30) + dt.timedelta(days=serial)
+    except (OverflowError, ValueError):  # no such day: the cell keeps its number
+        return value
     if serial == int(serial):
         return moment.strftime("%Y-%m-%d")
     return moment.strftime("%Y-%m-%d %H:%M:%S")

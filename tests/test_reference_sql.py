@@ -22,7 +22,7 @@ def _norm(v):
     if v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
         return None
     if isinstance(v, float):
-        return round(v, 6)
+        return v
     if hasattr(v, "as_tuple"):
         return round(float(v), 2)
     if isinstance(v, pd.Timestamp):
@@ -31,7 +31,15 @@ def _norm(v):
 
 
 def _rows(df: pd.DataFrame) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in df.astype(object).itertuples(index=False)), key=repr)
+    rows = (tuple(_norm(v) for v in r) for r in df.astype(object).itertuples(index=False))
+    return sorted(rows, key=lambda row: repr([round(v, 3) if isinstance(v, float) else v for v in row]))
+
+
+def _same(a, b) -> bool:
+    """Equal, or equal but for the order in which floats were added up."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-6)
+    return a == b
 
 
 def _folders():
@@ -52,4 +60,6 @@ def test_report_matches_reference_sql(spark, folder, name):
     job = getattr(R, name, None) or getattr(J, name)
     actual = job(spark, folder).toPandas()
     assert list(actual.columns) == list(expected.columns)
-    assert _rows(actual) == _rows(expected)
+    found, wanted = _rows(actual), _rows(expected)
+    assert len(found) == len(wanted)
+    assert [pair for pair in zip(found, wanted) if not all(map(_same, *pair))] == []
