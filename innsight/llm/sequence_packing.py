@@ -57,7 +57,8 @@ def token_pieces(documents: DataFrame, limit: int = SEQUENCE_TOKENS, vocabulary:
             yield pd.Series(found)
 
     found = pieces(F.coalesce("text", F.lit(""))).alias("found")
-    return documents.select("doc_id", found).select("doc_id", F.inline("found"))
+    # Every document has a piece.  A plain inline would filter for that first, encoding all texts once more.
+    return documents.select("doc_id", found).select("doc_id", F.inline_outer("found"))
 
 
 def best_fit(items: list[int], lengths: list[int], bins: list[list[int]], limit: int) -> list[list[int]]:
