@@ -74,4 +74,5 @@ def section_tokens(documents: DataFrame, sections: Callable[[str], np.ndarray] =
             yield pd.Series(found)
 
     found = counted(F.coalesce("text", F.lit(""))).alias("found")
-    return documents.select("doc_id", found).select("doc_id", F.inline("found"))
+    # Every document has a section.  A plain inline would filter for that first, encoding all texts once more.
+    return documents.select("doc_id", found).select("doc_id", F.inline_outer("found"))
