@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innsight import config
+from innsight.config import GUEST_NAME_HEADER, OTB_MIN_COLUMNS, PRODUCTION_HEADERS, REQUIRED_PRODUCTION_HEADERS
 from innsight.functions.parse import WHITE_SPACE_CHARS
 from innsight.sources.files import TITLE_LINES
 from innsight.sources.workbooks import sheet_rows
@@ -29,8 +29,8 @@ from innsight.sources.workbooks import sheet_rows
 # workers need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BOOKING_CELLS = list(config.PRODUCTION_HEADERS.values())
-OTB_CELLS = [f"c{i:02d}" for i in range(1, config.OTB_MIN_COLUMNS + 1)]
+BOOKING_CELLS = list(PRODUCTION_HEADERS.values())
+OTB_CELLS = [f"c{i:02d}" for i in range(1, OTB_MIN_COLUMNS + 1)]
 
 RECORD_SCHEMA = """file_id long, property_id long, received_at timestamp_ntz, reason string,
                    has_guest_name boolean, record_no int, cells array<string>"""
@@ -79,16 +79,16 @@ def delivery_records(file_name: str, content: bytes, kind: str) -> tuple[str | N
         return "empty", False, iter(())
     header = [cell.strip(WHITE_SPACE_CHARS) for cell in rows[titles]]
     if kind == "otb":
-        if len(header) < config.OTB_MIN_COLUMNS:
+        if len(header) < OTB_MIN_COLUMNS:
             return "too_few_columns", False, iter(())
-        places = list(range(config.OTB_MIN_COLUMNS))
+        places = list(range(OTB_MIN_COLUMNS))
     else:
-        if not set(config.REQUIRED_PRODUCTION_HEADERS) <= set(header):
+        if not set(REQUIRED_PRODUCTION_HEADERS) <= set(header):
             return "missing_column", False, iter(())
-        places = [header.index(name) if name in header else None for name in config.PRODUCTION_HEADERS]
+        places = [header.index(name) if name in header else None for name in PRODUCTION_HEADERS]
     records = ([row[i] or None if i is not None and i < len(row) else None for i in places]
                for row in rows[titles + 1:])
-    return None, config.GUEST_NAME_HEADER in header, records
+    return None, GUEST_NAME_HEADER in header, records
 
 
 def read_deliveries(raw_files: DataFrame, kind: str) -> DataFrame:
