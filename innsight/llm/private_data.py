@@ -12,7 +12,7 @@ The trees become one SQL expression, so all texts are read and judged inside the
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -39,7 +39,7 @@ NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 LOOSE = {
     "address": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}\s?(?:@|[(\[]at[)\]])\s?[a-z0-9-]{1,64}(?:\s?(?:\.|[(\[]dot[)\]])\s?[a-z0-9-]{1,64}){1,8}",
     "number": r"(?<![0-9])[+(]?[0-9](?:[ ().:/-]{0,2}[0-9]){6,30}(?![0-9])",
-    "secret": r"(?i)\b(?:password|passwd|pwd|token|secret|api_?key)\b\s?[=:]\s?[\x22']?[^\s\x22']{6,200}",
+    "secret": r"(?i)\b(?:password|passwd|pwd|token|secret|api_?key)\b\s?[=:]\s?[\x22']?[^\s\x22']{6,}+",
 }
 
 WHAT_PROPOSES = {"address": "@|(?i)[(\\[]at[)\\]]", "number": "[0-9]", "secret": "[=:]"}
@@ -105,17 +105,31 @@ def strict_spans(text: Column) -> Column:
     return F.concat(*parts)
 
 
-def proposals(text: Column) -> Column:
-    """Spans that may be private, with their text and what stands before."""
+def proposals(text: Column, rest: Column) -> Column:
+    """Spans that may be private, with their text and what stands before.
+
+    Credentials are sought in the whole ``text``, for their value can hold an address or a
+    card number; all else in the ``rest`` that strict spans leave.
+    """
     parts = []
     for kind, pattern in LOOSE.items():
-        found = matches(text, pattern, text.rlike(WHAT_PROPOSES[kind]))
+        where = text if kind == "secret" else rest
+        found = matches(where, pattern, where.rlike(WHAT_PROPOSES[kind]))
         parts.append(F.transform(found, lambda m: F.struct(
             F.lit(kind).alias("kind"), m["match"].alias("match"), m["before"].alias("before"),
             m["start"].alias("start"), m["end"].alias("end"))))
     return F.concat(*parts)
 
 
+def with_proposals(documents: DataFrame) -> DataFrame:
+    """``documents`` with ``strict`` spans and what else is ``proposed``."""
+    text = F.coalesce("text", F.lit(""))
+    # Bars keep all places, and no pattern reaches across them.
+    bars = replaced(text, "strict", lambda s: F.repeat(F.lit("|"), s["end"] - s["start"]))
+    out = documents.withColumn("strict", strict_spans(text)).withColumn("rest", bars)
+    return out.withColumn("proposed", proposals(text, F.col("rest"))).drop("rest")
+
+
 def tree_sql(node) -> str:
     """A fitted tree's node as nested conditions on the features."""
     if node.getClass().getSimpleName() == "LeafNode":
@@ -137,8 +151,7 @@ def learn_rule(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> str | No
     About ``sample`` documents are read for this, chosen by a hash of their id.
     """
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) < 1_000_000 * sample / max(documents.count(), 1)
-    text = F.coalesce("text", F.lit(""))
-    seen = documents.filter(drawn).select(strict_spans(text).alias("strict"), F.explode(proposals(text)).alias("c"))
+    seen = with_proposals(documents.filter(drawn)).select("strict", F.explode("proposed").alias("c"))
     strict = "exists(strict, s -> s.start < c.end and c.start < s.end)"
     private = f"cast({strict} or (c.kind = 'secret' and rlike(c.match, '[0-9]')) as double)"
     columns = [F.expr(sql).cast("double").alias(name) for name, sql in FEATURES.items()]
@@ -167,22 +180,16 @@ def learn_rule(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> str | No
 
 
 def with_private_spans(documents: DataFrame, rule: str | None) -> DataFrame:
-    """``documents`` with ``strict`` and ``spans``: the strict rules' spans, and these with those selected by ``rule``.
-
-    A proposal that overlaps a strict span adds nothing and is left out.
-    """
-    text = F.coalesce("text", F.lit(""))
-    out = documents.withColumn("strict", strict_spans(text))
+    """``documents`` with ``strict`` and ``spans``: the strict rules' spans, and these with those selected by ``rule``."""
     if rule is None:
-        return out.withColumn("spans", F.col("strict"))
-    out = out.withColumn("proposed", proposals(text))
-    more = F.expr(f"transform(filter(proposed, c -> not exists(strict, s -> s.start < c.end and c.start < s.end) "
-                  f"and {rule}), c -> struct(c.kind as kind, c.start as start, c.end as end))")
-    return out.withColumn("spans", F.concat("strict", more)).drop("proposed")
+        strict = strict_spans(F.coalesce("text", F.lit("")))
+        return documents.withColumn("strict", strict).withColumn("spans", F.col("strict"))
+    more = F.expr(f"transform(filter(proposed, c -> {rule}), c -> struct(c.kind as kind, c.start as start, c.end as end))")
+    return with_proposals(documents).withColumn("spans", F.concat("strict", more)).drop("proposed")
 
 
-def redacted(text: Column, spans: str) -> Column:
-    """``text`` with every span replaced by its kind in brackets; overlapping spans become one."""
+def replaced(text: Column, spans: str, by: Callable[[Column], Column]) -> Column:
+    """``text`` with ``by(span)`` in place of every span; overlapping spans become one."""
     merged = F.expr(f"""aggregate(array_sort({spans}, (a, b) -> a.start - b.start), cast(array() as {SPAN}), (done, s) ->
         if(size(done) > 0 and s.start < element_at(done, -1).end,
            concat(slice(done, 1, size(done) - 1), array(struct(element_at(done, -1).kind as kind,
@@ -192,10 +199,15 @@ def redacted(text: Column, spans: str) -> Column:
     ends = F.concat(F.array(F.lit(0)), F.transform(merged, lambda s: s["end"]))
     nexts = F.concat(merged, F.array(F.struct(F.lit("").alias("kind"), last.alias("start"), last.alias("end"))))
     pieces = F.zip_with(ends, nexts, lambda end, s: F.concat(
-        F.substring(text, end + 1, s["start"] - end), F.when(s["kind"] == "", "").otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))))
+        F.substring(text, end + 1, s["start"] - end), F.when(s["kind"] == "", "").otherwise(by(s))))
     return F.when(F.size(spans) == 0, text).otherwise(F.array_join(pieces, ""))
 
 
+def redacted(text: Column, spans: str) -> Column:
+    """``text`` with every span replaced by its kind in brackets."""
+    return replaced(text, spans, lambda s: F.concat(F.lit("["), s["kind"], F.lit("]")))
+
+
 def listed(spans: str) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -186,6 +186,15 @@ def test_private_data_and_redaction(documents, texts):
     assert numbers.startswith("card 4111")
 
 
+def test_credentials_are_replaced_whole(spark):
+    # Invented credentials: one longer than most, one with an address and one with a card number inside.
+    values = ["eyJ0" + "aB3." * 200, "x7!joe@mail.example.com#tail9", "q-4111111111111111-tail"]
+    rows = [(i, f"so password = {v} ends") for i, v in enumerate(values)] + [(3, "write to joe@mail.example.com. The end")]
+    found = with_private_spans(spark.createDataFrame(rows, "doc_id long, text string"), "c.kind = 'secret' or c.kind = 'address'")
+    clean = by_id(found.select("doc_id", redacted(F.col("text"), "spans").alias("t")))
+    assert [clean[i]["t"] for i in range(4)] == ["so [secret] ends"] * 3 + ["write to [email]. The end"]
+
+
 def test_licence_phrases_and_templates(documents):
     found = by_id(licences.licence_notices(documents))
     assert found[15]["labels"] == "gpl,mit" and found[15]["n_base"] == 2
