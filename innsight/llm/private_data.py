@@ -2,10 +2,10 @@
 
 Strict patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
 Loose patterns propose further spans, which may overlap: anything like a number, an
-address or a credential.  Gradient-boosted trees judge a proposal by its format and the
-words before it.  They learn on a sample, in which the strict rules and plain credential
-assignments say what is private; half of the sample sets, for each kind, the lowest
-score at which enough of the selected spans are right.
+address or a credential.  Some of these show by themselves that they are private, such as
+a number after the word "phone".  Gradient-boosted trees learn from them, over all
+documents, to judge the others by their format and the words before them.  Half of the
+proposals set, for each kind, the lowest score at which enough of the selected spans are right.
 
 The trees become one SQL expression, so all texts are read and judged inside the JVM.
 """
@@ -16,11 +16,15 @@ from collections.abc import Callable
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_DOCUMENTS = 10_000
 PRECISION = 0.9
+LEAST_SCORE = 0.5
+"""Score below which no span is selected, however many of its kind are private."""
+USUAL_SCORE = 0.8
+"""Score that selects spans of a kind for which no score proves precise enough."""
 SPAN = "array<struct<kind: string, start: int, end: int>>"
 
 #: Patterns of the strict rules.  Each starts only where a run of its characters starts,
@@ -37,7 +41,7 @@ NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 
 #: Generous patterns that propose spans.
 LOOSE = {
-    "address": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}\s?(?:@|[(\[]at[)\]])\s?[a-z0-9-]{1,64}(?:\s?(?:\.|[(\[]dot[)\]])\s?[a-z0-9-]{1,64}){1,8}",
+    "address": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}\s?(?:@|[(\[]at[)\]])\s?[a-z0-9-]{1,64}(?:(?:\.|\s\.\s|\s?[(\[]dot[)\]]\s?)[a-z0-9-]{1,64}){1,8}",
     "number": r"(?<![0-9])[+(]?[0-9](?:[ ().:/-]{0,2}[0-9]){6,30}(?![0-9])",
     "secret": r"(?i)\b(?:password|passwd|pwd|token|secret|api_?key)\b\s?[=:]\s?[\x22']?[^\s\x22']{6,}+",
 }
@@ -45,6 +49,18 @@ LOOSE = {
 WHAT_PROPOSES = {"address": "@|(?i)[(\\[]at[)\\]]", "number": "[0-9]", "secret": "[=:]"}
 KINDS = [*STRICT, *LOOSE]
 
+#: What shows by itself that a proposal ``c`` is private: a domain's ending, a credential that is no
+#: plain word, or a number named as personal, written like one, or with a card's check digit.
+EVIDENCE = {
+    "address": "rlike(c.match, '[A-Za-z]{2,}$')",
+    "secret": "rlike(c.match, '[0-9@]')",
+    "number": r"""(rlike(c.before, r'(?i)\b(?:(?:tele)?phone|tel|mobile|cell|fax|call|whatsapp|passport|ssn|social security|id)(?:\s(?:no|number|me|us|at|on|is))*[\s.:#=]*$')
+        or rlike(c.match, r'^(?:(?:1[ .-])?(?:[(][0-9]{3}[)] ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4})$')
+        or (rlike(c.match, r'^(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4,6}){2,3})$') and not rlike(c.before, '[A-Za-z0-9_]$')
+            and luhn_check(regexp_replace(c.match, '[^0-9]', ''))))""",
+}
+PRIVATE = f"case c.kind {' '.join(f'when {kind!r} then {sql}' for kind, sql in EVIDENCE.items())} else false end"
+
 #: What the trees look at: numbers about the proposed span ``c.match`` and the text before it.
 FEATURES = {
     "size": "length(c.match)",
@@ -145,38 +161,44 @@ def score_sql(model: GBTClassificationModel) -> str:
     return f"1 / (1 + exp(-2 * ({' + '.join(trees)})))"
 
 
-def learn_rule(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> str | None:
-    """SQL condition that selects proposals ``c``; None if the sample can't teach one.
+def learn_rule(documents: DataFrame) -> str:
+    """SQL condition that selects proposals ``c``: those with evidence, and those that the trees find alike.
 
-    About ``sample`` documents are read for this, chosen by a hash of their id.
+    Proposals of all documents are counted by what the trees look at, so no text is gathered.
     """
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) < 1_000_000 * sample / max(documents.count(), 1)
-    seen = with_proposals(documents.filter(drawn)).select("strict", F.explode("proposed").alias("c"))
-    strict = "exists(strict, s -> s.start < c.end and c.start < s.end)"
-    private = f"cast({strict} or (c.kind = 'secret' and rlike(c.match, '[0-9]')) as double)"
+    seen = with_proposals(documents.select("text")).select(F.explode("proposed").alias("c"))
     columns = [F.expr(sql).cast("double").alias(name) for name, sql in FEATURES.items()]
-    half = F.pmod(F.xxhash64("c"), F.lit(2)).alias("half")
-    seen = seen.select("c", half, F.expr(private).alias("label"), *columns).persist()
+    half = F.pmod(F.xxhash64("c.match", "c.before"), F.lit(2)).alias("half")
+    label = F.expr(PRIVATE).cast("double").alias("label")
+    seen = seen.select("c.kind", half, label, *columns).groupBy("kind", "half", "label", *FEATURES).agg(
+        F.count(F.lit(1)).cast("double").alias("n")).persist()
     try:
-        classes = {r["label"] for r in seen.filter("half = 0").select("label").distinct().collect()}
-        if len(classes) < 2:
-            return None if 1.0 not in classes else "true"
-        rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(seen.filter("half = 0"))
-        score = score_sql(GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(rows.select("features", "label")))
-        # From the highest score down, the last one at which enough of the selected spans are private.
-        steps = seen.filter("half = 1").groupBy("c.kind", F.expr(f"round({score}, 3)").alias("score")).agg(
-            F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")).orderBy(F.desc("score")).collect()
+        if seen.filter("half = 0").select("label").distinct().count() < 2:
+            return PRIVATE
+        rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(seen)
+        trees = GBTClassifier(maxIter=8, maxDepth=3, seed=1, weightCol="n").fit(rows.filter("half = 0"))
+        score = F.round(vector_to_array("probability")[1], 3).alias("score")
+        steps = trees.transform(rows.filter("half = 1")).groupBy("kind", score).agg(
+            F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy(F.desc("score")).collect()
     finally:
         seen.unpersist()
-    limits: dict[str, float] = {}
-    totals: dict[str, tuple[float, int]] = {}
-    for step in steps:
-        right, n = totals.get(step["kind"], (0, 0))
-        totals[step["kind"]] = right, n = right + step["right"], n + step["n"]
-        if right >= PRECISION * n:
-            limits[step["kind"]] = step["score"]
+    limits = score_limits([(step["kind"], step["score"], step["right"], step["n"]) for step in steps])
     chosen = " ".join(f"when '{kind}' then {limit - 0.0005}D" for kind, limit in limits.items())
-    return f"{score} >= case c.kind {chosen} else 2D end" if limits else None
+    return f"({PRIVATE} or {score_sql(trees)} >= case c.kind {chosen} end)"
+
+
+def score_limits(steps: list[tuple[str, float, float, float]]) -> dict[str, float]:
+    """For each kind, the lowest score from which on enough of the spans are private.
+
+    ``steps`` has kind, score, private spans and all spans, from the highest score down.
+    """
+    limits = dict.fromkeys(LOOSE, USUAL_SCORE)
+    totals = dict.fromkeys(LOOSE, (0.0, 0.0))
+    for kind, score, right, n in steps:
+        totals[kind] = right, n = totals[kind][0] + right, totals[kind][1] + n
+        if right >= PRECISION * n:
+            limits[kind] = max(score, LEAST_SCORE)
+    return limits
 
 
 def with_private_spans(documents: DataFrame, rule: str | None) -> DataFrame:

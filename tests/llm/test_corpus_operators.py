@@ -19,7 +19,7 @@ from innsight.llm.exact_duplicates import exact_duplicates
 from innsight.llm.languages import UNKNOWN, identify_languages
 from innsight.llm.line_rules import quality_rules
 from innsight.llm.prefix_bpe import token_digests
-from innsight.llm.private_data import private_data, redacted, with_private_spans
+from innsight.llm.private_data import learn_rule, private_data, redacted, score_limits, with_private_spans
 from innsight.llm.section_tokens import section_tokens
 from innsight.llm.sequence_packing import pack_documents
 from innsight.llm.vocabulary import vocabulary_path
@@ -195,6 +195,26 @@ def test_credentials_are_replaced_whole(spark):
     assert [clean[i]["t"] for i in range(4)] == ["so [secret] ends"] * 3 + ["write to [email]. The end"]
 
 
+def test_private_spans_beyond_the_strict_rules(spark):
+    # Invented personal data, among many plain addresses and numbers that are not personal.
+    hidden = ["joe [at] mail [dot] com", "(030) 555-1234", "078-05-1120", "4111111111111111 5500005555555559"]
+    rows = [(i, f"to {h} now") for i, h in enumerate(hidden)] + [(4, "phone: 30 5550 1234"), (5, "on 2024-01-05 12:30")]
+    rows += [(i, f"write to a{i}@b.com by 2024-02-{i % 28 + 1:02d} 10:15, part {i * 7919 + 10**7}") for i in range(10, 90)]
+    expected = ["to [address] now", "to [number] now", "to [number] now", "to [number] [number] now", "phone: [number]",
+                "on 2024-01-05 12:30"]
+    for some in (rows, rows[:1]):
+        docs = spark.createDataFrame(some, "doc_id long, text string")
+        found = with_private_spans(docs, learn_rule(docs)).select("doc_id", redacted(F.col("text"), "spans").alias("t"))
+        clean = [r["t"] for r in found.orderBy("doc_id").collect()]
+        assert clean[:6] == expected[: len(some)]
+        assert all(t == row[1].replace(f"a{row[0]}@b.com", "[email]") for t, row in zip(clean[6:], some[6:]))
+
+
+def test_score_limits_of_kinds():
+    steps = [("number", 0.9, 95.0, 100.0), ("secret", 0.7, 1.0, 9.0), ("number", 0.1, 0.0, 5.0)]
+    assert score_limits(steps) == {"address": 0.8, "number": 0.5, "secret": 0.8}
+
+
 def test_licence_phrases_and_templates(documents):
     found = by_id(licences.licence_notices(documents))
     assert found[15]["labels"] == "gpl,mit" and found[15]["n_base"] == 2
