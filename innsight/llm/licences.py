@@ -29,7 +29,10 @@ TEMPLATES = {
         [[this file|these files]] except in compliance with the License. You may obtain a copy of the License at
         [[http|https]] www.apache.org/licenses/LICENSE-2.0""",
     "bsd-notice": """Redistribution and use in source and binary forms, with or without modification, are permitted
-        provided that the following conditions are met""",
+        provided that the following conditions are met: [[1|a]] Redistributions of source code must retain the above
+        copyright notice, this list of conditions and the following disclaimer. [[2|b]] Redistributions in binary form
+        must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+        documentation and/or other materials provided with the distribution""",
     "cc-by-4.0-notice": """This {{3}} is licensed under [[a|the]] Creative Commons Attribution 4.0
         [[International]] [[License|Licence]]""",
     "gpl-3.0-notice": """{{8}} is free software: you can redistribute it and/or modify it under the terms of the GNU
@@ -42,9 +45,20 @@ TEMPLATES = {
         associated documentation files (the "Software"), to deal in the Software without restriction, including
         without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
         copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
-        following conditions""",
+        following conditions: The above copyright notice and this permission notice
+        [[(including the next paragraph)]] shall be included in all copies or substantial portions of the Software""",
 }
 
+#: Notices of one sentence: what follows an opening such as "Licensed under".
+OPENINGS = ("licensed under", "released under", "distributed under", "available under")
+SENTENCES = {
+    "apache-2.0-sentence": "[[the]] Apache License, [[Version]] 2.0",
+    "gpl-2.0-sentence": "[[the]] GNU General Public License, version 2",
+    "gpl-3.0-sentence": "[[the]] GNU General Public License, version 3",
+    "mit-sentence": "[[the|an]] MIT License",
+} | {f"cc-{terms}-{version}-sentence": f"[[a|the]] CC {terms} {version}"
+     for terms in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd") for version in ("3.0", "4.0")}
+
 BREAKS = bytes(b if chr(b).isalnum() and b < 128 or b > 127 else 32 for b in range(256)).lower()
 RESULT = ("n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
           "score double")
@@ -141,7 +155,13 @@ def places(joined: bytes, wanted: bytes) -> list[int]:
     return found
 
 
-def scan(text: str, templates: dict[str, Template]) -> tuple:
+def all_templates() -> dict[tuple[str, str], Template]:
+    """Every notice by its label and the opening it needs, if any."""
+    found = {(label, ""): Template(text) for label, text in TEMPLATES.items()}
+    return found | {(label, opening): Template(f"{opening} {text}") for label, text in SENTENCES.items() for opening in OPENINGS}
+
+
+def scan(text: str, templates: dict[tuple[str, str], Template]) -> tuple:
     """Licence facts of one text, in the order of the result's columns.
 
     The score is 1 if a whole notice was found, a half for a phrase alone, else 0.
@@ -150,7 +170,8 @@ def scan(text: str, templates: dict[str, Template]) -> tuple:
     joined = b" " + b" ".join(words) + b" "
     base = [(at, label) for phrase, label in PHRASES.items() for at in places(joined, f" {phrase} ".encode())]
     named = {label for _, label in base}
-    notices = {label for label, t in templates.items() if t.found(words, joined)}
+    openings = {"", *(o for o in OPENINGS if f" {o} ".encode() in joined)}
+    notices = {label for (label, opening), t in templates.items() if opening in openings and t.found(words, joined)}
     starts = [at for at, _ in base]
     return (len(words), len(base), min(starts, default=None), max(starts, default=None), ",".join(sorted(named)),
             ",".join(sorted(named | notices)), 1.0 if notices else 0.5 if named else 0.0)
@@ -164,7 +185,7 @@ def licence_notices(documents: DataFrame) -> DataFrame:
 
     @F.pandas_udf(RESULT)
     def scanned(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        templates = {label: Template(text) for label, text in TEMPLATES.items()}
+        templates = all_templates()
         names = [column.split()[0] for column in RESULT.split(", ")]
         for batch in batches:
             table = pd.DataFrame([scan(t, templates) for t in batch], columns=names)
