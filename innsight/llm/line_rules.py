@@ -1,6 +1,6 @@
 """Quality rules for documents, with lines counted across each source's documents.
 
-A line that very many different texts of a source share, such as a menu or a notice,
+A line that a good part of a source's different texts share, such as a menu or a notice,
 is not part of what a document says.  Lines are normalised and hashed, the distinct
 texts that hold a line are counted by source, and lines above the limit are taken
 away.  A document of which too little is left is rejected, as are short and repetitive
@@ -17,8 +17,10 @@ from innsight.session import checkpoint_root
 LEAST_WORDS = 20
 MOST_REPEATED = 30
 """Percent of words that may stand in passages of eight words which occur more than once."""
-LINE_DOCUMENTS = 100
-"""Distinct texts of a source that may share a line."""
+LINE_SHARE = 5
+"""Percent of a source's distinct texts that may share a line."""
+LINE_DOCUMENTS = 5
+"""Distinct texts that may share a line in a source of any size."""
 LEAST_LEFT = 10
 """Percent of words that must be left without shared lines."""
 WINDOW = 8
@@ -68,7 +70,10 @@ def base_rules(documents: DataFrame) -> DataFrame:
 
 
 def shared_line_words(documents: DataFrame, most: int = LINE_DOCUMENTS) -> DataFrame:
-    """``shared_words``: words of each document in lines that over ``most`` texts of its source hold."""
+    """``shared_words``: words of each document in lines that too many texts of its source hold.
+
+    These are over ``most`` texts and over ``LINE_SHARE`` percent of the source's texts.
+    """
     plain = F.transform(F.split(F.lower("text"), "\n"), lambda line: F.trim(F.regexp_replace(line, SPACE, " ")))
     lines = F.transform(F.filter(plain, lambda line: line != ""), lambda line: F.struct(
         F.xxhash64(line).alias("line"), F.regexp_count(line, F.lit(" ")).alias("spaces")))
@@ -76,7 +81,11 @@ def shared_line_words(documents: DataFrame, most: int = LINE_DOCUMENTS) -> DataF
     rows = rows.groupBy("doc_id", "text_hash", "source", F.col("l.line").alias("line")).agg(
         F.sum(F.col("l.spaces") + 1).alias("n")).checkpoint()
     texts = rows.select("source", "line", "text_hash").distinct().groupBy("source", "line").count()
-    shared = texts.filter(F.col("count") > most).select(F.col("source").alias("s"), F.col("line").alias("l"))
+    sizes = rows.select("source", "text_hash").distinct().groupBy(F.col("source").alias("of")).agg(
+        F.count(F.lit(1)).alias("size")).filter(F.col("size") > most)
+    many = texts.filter(F.col("count") > most).join(F.broadcast(sizes), F.col("source").eqNullSafe(F.col("of")))
+    shared = many.filter(100 * F.col("count") > LINE_SHARE * F.col("size")).select(
+        F.col("source").alias("s"), F.col("line").alias("l"))
     found = rows.join(shared, F.col("source").eqNullSafe(F.col("s")) & (F.col("line") == F.col("l")))
     return found.groupBy("doc_id", "text_hash").agg(F.sum("n").alias("shared_words"))
 
