@@ -1,6 +1,6 @@
 """Corpus jobs over a data folder: each reads one whole table and returns its full result.
 
-Functions take the session and the folder that holds ``documents`` and ``pages``.
+Functions take the session and the folder that holds ``documents``, ``pages`` and ``embeddings``.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from innsight.llm.prefix_bpe import token_digests
 from innsight.llm.private_data import private_data
 from innsight.llm.section_tokens import section_tokens
 from innsight.llm.sequence_packing import pack_documents
+from innsight.llm.similar_sets import similar_documents
+from innsight.llm.source_divergence import source_divergence
+from innsight.llm.vector_codes import vector_codes, with_label_error
 from innsight.session import checkpoint_root
 from innsight.sources.tables import table_path
 
@@ -82,3 +85,20 @@ def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text decoded from them."""
     return token_digests(documents(spark, folder))
+
+
+def document_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source's words depart from its language and from the other sources."""
+    return source_divergence(documents(spark, folder))
+
+
+def document_similar_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of documents that share most of their word pairs, for every document."""
+    return similar_documents(documents(spark, folder))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and error of every embedding, and the summed error of its label."""
+    codes = with_label_error(vector_codes(spark.read.parquet(table_path(folder, "embeddings"))))
+    return codes.select("vec_id", "code", F.col("error").try_cast("long").alias("error"),
+                        F.col("label_error").try_cast("long").alias("label_error"), "codebooks_sha256")
