@@ -9,7 +9,6 @@ If two codewords are almost as near, the answer is flagged as ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +23,6 @@ FEATURES = 2048
 CODE_BITS = 31
 AMBIGUOUS = 0.55
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def features(text: str) -> np.ndarray:
@@ -62,7 +60,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, its share of belief from 0 to 1, and whether another is nearly as good."""
-        if not self.languages or text is None or not LETTER.search(text):
+        if not self.languages or text is None or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, False
         bits = features(text) @ self.weights[:-1] + self.weights[-1]
         losses = (np.log1p(np.exp(-4 * self.codes * bits)) * self.trust).sum(1)

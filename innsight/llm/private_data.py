@@ -25,6 +25,8 @@ LEAST_SCORE = 0.5
 """Score below which no span is selected, however many of its kind are private."""
 USUAL_SCORE = 0.8
 """Score that selects spans of a kind for which no score proves precise enough."""
+FITTED_BY = 2
+"""Tasks that fit the trees; they read few rows many times."""
 SPAN = "array<struct<kind: string, start: int, end: int>>"
 
 #: Patterns of the strict rules.  Each starts only where a run of its characters starts,
@@ -171,7 +173,7 @@ def learn_rule(documents: DataFrame) -> str:
     half = F.pmod(F.xxhash64("c.match", "c.before"), F.lit(2)).alias("half")
     label = F.expr(PRIVATE).cast("double").alias("label")
     seen = seen.select("c.kind", half, label, *columns).groupBy("kind", "half", "label", *FEATURES).agg(
-        F.count(F.lit(1)).cast("double").alias("n")).persist()
+        F.count(F.lit(1)).cast("double").alias("n")).repartition(FITTED_BY).persist()
     try:
         if seen.filter("half = 0").select("label").distinct().count() < 2:
             return PRIVATE

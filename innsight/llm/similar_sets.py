@@ -74,27 +74,35 @@ def meeting_keys(elements: np.ndarray) -> np.ndarray:
 
 
 def parity(elements: np.ndarray) -> bytes:
-    """Bits that each element switches, four per element or more in sets of usual size."""
-    bits = 1 << min(max((4 * len(elements) - 1).bit_length(), 8), 16)
+    """Bits that each element switches, eight per element or more in sets of usual size."""
+    bits = 1 << min(max((8 * len(elements) - 1).bit_length(), 8), 16)
     switched = np.bincount((elements & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((switched & 1).astype(bool)).tobytes()
 
 
+def written(rows: DataFrame, folder: str) -> DataFrame:
+    """``rows``, written to a new folder and read back, so that later joins are planned by their true size."""
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def sketched(documents: DataFrame, size: int) -> DataFrame:
-    """``documents`` with the size, digest, keys, parity and elements of each text's set."""
+    """``documents`` with the size, digest, keys and parity of each text's set."""
     import xxhash
 
-    @F.pandas_udf("n_shingles long, digest binary, keys array<long>, parity binary, elements array<long>")
+    @F.pandas_udf("n_shingles long, digest binary, keys array<long>, parity binary")
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text in batch:
                 found = shingle_set(text, size)
-                rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), meeting_keys(found), parity(found),
-                             found.view(np.int64)) if len(found) else (0, None, None, None, None))
-            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "keys", "parity", "elements"])
+                rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), meeting_keys(found), parity(found))
+                            if len(found) else (0, None, None, None))
+            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "keys", "parity"])
 
-    return documents.select("doc_id", sketch(F.coalesce("text", F.lit(""))).alias("s")).select("doc_id", "s.*")
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return texts.select("*", sketch("text").alias("s")).select("doc_id", "text", "s.*")
 
 
 def likely_links(sizes: np.ndarray, bits: list[bytes], groups: np.ndarray, similarity: int, clear: float) -> list[tuple]:
@@ -102,10 +110,24 @@ def likely_links(sizes: np.ndarray, bits: list[bytes], groups: np.ndarray, simil
 
     A search spreads from set to set over clear links, each of which brings in a new set.
     Other possible links are listed where they join what clear links don't.  Sets of the
-    same group are connected already.  Longer parity folds to the length of the shortest.
+    same group are connected already.
     """
-    width = min(map(len, bits)) // 8
-    rows = np.array([np.bitwise_xor.reduce(np.frombuffer(one, np.uint64).reshape(-1, width), 0) for one in bits])
+    words = np.array([len(one) // 8 for one in bits])
+    folded = {}  # parity by its length; similar sets have equal lengths, or one twice the other's
+    for length in np.unique(words):
+        folded[length] = np.zeros((len(bits), length), np.uint64)
+        for i in np.flatnonzero((words == length) | (words == 2 * length)):
+            folded[length][i] = np.bitwise_xor.reduce(np.frombuffer(bits[i], np.uint64).reshape(-1, length), 0)
+
+    def least_apart(i: int, others: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+        apart = np.abs(sizes[others] - sizes[i]) * (100 + similarity)
+        near, common = apart <= allowed, np.minimum(words[others], words[i])
+        for length in np.unique(common[near]):
+            which = near & (common == length)
+            differing = np.bitwise_count(folded[length][others[which]] ^ folded[length][i]).sum(1, dtype=np.int64)
+            apart[which] = np.maximum(apart[which], differing * (100 + similarity))
+        return apart
+
     found, unclear = [], []
     part, left, queue = groups.copy(), np.arange(len(bits)), deque()
     while len(left) or queue:
@@ -114,9 +136,8 @@ def likely_links(sizes: np.ndarray, bits: list[bytes], groups: np.ndarray, simil
         else:
             i, left = left[0], left[1:]
             part[part == part[i]] = -i - 1
-        apart = np.bitwise_count(rows[left] ^ rows[i]).sum(1, dtype=np.int64)
-        apart = np.maximum(apart, np.abs(sizes[left] - sizes[i])) * (200 - (100 - similarity))
         allowed = (sizes[left] + sizes[i]) * (100 - similarity)
+        apart = least_apart(i, left, allowed)
         new = groups[left] != groups[i]
         sure = new & (apart <= clear * allowed)
         unclear += [(i, j) for j in left[new & ~sure & (apart <= allowed)]]
@@ -154,11 +175,17 @@ def candidate_links(found: DataFrame, similarity: int, clear: float) -> DataFram
     return pairs.groupBy(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).agg(F.max("clear").alias("clear"))
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, size: int, similarity: int, folder: str) -> DataFrame:
     """``pairs`` with whether their full sets are ``similar``."""
-    nodes = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-    needed = sets.select("node", "elements").join(nodes, "node", "left_semi")
-    left, right = (needed.select(F.col("node").alias(name), F.col("elements").alias(f"set_{name}")) for name in "uv")
+
+    @F.pandas_udf("array<long>")
+    def elements(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingle_set(text, size).view(np.int64) for text in texts], dtype=object)
+
+    nodes = written(pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct(), folder)
+    full = sets.select("node", "text").join(nodes, "node", "left_semi").select("node", elements("text").alias("elements"))
+    full = written(full, folder)
+    left, right = (full.select(F.col("node").alias(name), F.col("elements").alias(f"set_{name}")) for name in "uv")
     both = F.size(F.array_intersect("set_u", "set_v"))
     union = F.size("set_u") + F.size("set_v") - both
     return pairs.join(left, "u").join(right, "v").select("u", "v", "clear", (100 * both >= similarity * union).alias("similar"))
@@ -172,28 +199,30 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, similarit
     rows fall into one group, and a group whose ids are all null has the id null.  Other
     columns play no part.
     """
-    spark = documents.sparkSession
-    folder = f"{checkpoint_root(spark)}/sets-{uuid.uuid4().hex}"
-    sketched(documents, size).withColumn("node", F.monotonically_increasing_id()).write.parquet(folder)
-    sets = spark.read.parquet(folder)
-    same = sets.filter("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("first_id"), F.min("node").alias("node")).checkpoint()
-    reps = sets.join(same.select("node"), "node", "left_semi")
+    folder = f"{checkpoint_root(documents.sparkSession)}/sets-{uuid.uuid4().hex}"
+    sets = written(sketched(documents, size).withColumn("node", F.monotonically_increasing_id()), folder)
+    same = written(sets.filter("n_shingles > 0").groupBy("digest").agg(
+        F.min("doc_id").alias("first_id"), F.min("node").alias("node")), folder)
+    reps = written(sets.select("node", "n_shingles", "keys", "parity").join(same.select("node"), "node", "left_semi"), folder)
 
     keys = reps.select("node", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("least"),
                                      F.bit_xor(F.xxhash64("node")).alias("mark")).filter("n > 1")
-    once = shared.groupBy("n", "least", "mark").agg(F.min("key").alias("key"))  # many keys have the same members
-    met = keys.join(once.select("key", "n"), "key").checkpoint()
+    # Many keys have the same members; one of them is enough.
+    once = written(shared.groupBy("n", "least", "mark").agg(F.min("key").alias("key")).select("key", "n"), folder)
+    met = written(keys.join(once, "key"), folder)
 
     links, groups = None, None
     for clear in (CLEAR, -1.0):
-        pairs = candidate_links(cells(reps, met, groups), similarity, clear)
-        checked = confirmed(pairs, sets, similarity).checkpoint()
+        pairs = written(candidate_links(cells(reps, met, groups), similarity, clear), folder)
+        checked = written(confirmed(pairs, sets, size, similarity, folder), folder)
         similar = checked.filter("similar").select("u", "v")
         links = similar if links is None else links.unionByName(similar)
         groups = connected(links)
-        if checked.filter("clear and not similar").isEmpty():
+        refuted = checked.filter("clear and not similar").select("u", "v")
+        for name in "uv":
+            refuted = refuted.join(groups.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}")), name, "left")
+        if refuted.filter("not coalesce(root_u = root_v, false)").isEmpty():
             break  # otherwise, look again for links between the groups that remain
 
     roots = same.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -145,7 +145,7 @@ def test_languages_of_held_out_texts(spark):
     parts = {"aa": ["lo", "mi", "ra"], "bb": ["tek", "zun", "ov"], "cc": ["she", "thi", "ing"]}
     rows = [(i, " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(30)), lang)
             for i, lang in enumerate(list(parts) * 60)]
-    rows += [(900, None, "aa"), (901, "12 !", "bb"), (902, "", None)]
+    rows += [(900, None, "aa"), (901, "½ ² ①", "bb"), (902, "", None)]
     found = by_id(identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
     assert all(found[i]["lang_pred"] == lang for i, _, lang in rows[:-3])
     assert {found[i]["lang_pred"] for i in (900, 901, 902)} == {UNKNOWN}
