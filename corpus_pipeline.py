@@ -25,8 +25,13 @@ from innsight.sources.tables import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language; fill in the language of the others where it is missing."""
+    """Drop documents in no known language; fill in the language of the others where it is missing.
+
+    If no document has a language to learn from, only those without any letter go.
+    """
     model = learn_languages(docs.filter(~held_out()))
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     judged = docs.select(F.struct("*").alias("row"), language_of(model, docs["text"]).alias("found"))
     judged = judged.filter(F.col("found.lang_pred") != UNKNOWN)
     filled = F.col("row").withField("lang", F.coalesce("row.lang", "found.lang_pred"))
