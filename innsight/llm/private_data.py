@@ -149,12 +149,11 @@ def with_proposals(documents: DataFrame) -> DataFrame:
 
 
 def tree_sql(node) -> str:
-    """A fitted tree's node as nested conditions on the features."""
+    """A fitted tree's node as nested conditions on the ``features`` of a span ``c``."""
     if node.getClass().getSimpleName() == "LeafNode":
         return f"{node.prediction():.6f}D"
     split = node.split()
-    feature = list(FEATURES.values())[split.featureIndex()]
-    return f"if({feature} <= {split.threshold()}D, {tree_sql(node.leftChild())}, {tree_sql(node.rightChild())})"
+    return f"if(c.features[{split.featureIndex()}] <= {split.threshold()}D, {tree_sql(node.leftChild())}, {tree_sql(node.rightChild())})"
 
 
 def score_sql(model: GBTClassificationModel) -> str:
@@ -164,7 +163,7 @@ def score_sql(model: GBTClassificationModel) -> str:
 
 
 def learn_rule(documents: DataFrame) -> str:
-    """SQL condition that selects proposals ``c``: those with evidence, and those that the trees find alike.
+    """SQL condition that selects judged spans ``c``: those with evidence, and those that the trees find alike.
 
     Proposals of all documents are counted by what the trees look at, so no text is gathered.
     """
@@ -176,7 +175,7 @@ def learn_rule(documents: DataFrame) -> str:
         F.count(F.lit(1)).cast("double").alias("n")).repartition(FITTED_BY).persist()
     try:
         if seen.filter("half = 0").select("label").distinct().count() < 2:
-            return PRIVATE
+            return "c.evident"
         rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(seen)
         trees = GBTClassifier(maxIter=8, maxDepth=3, seed=1, weightCol="n").fit(rows.filter("half = 0"))
         score = F.round(vector_to_array("probability")[1], 3).alias("score")
@@ -186,7 +185,7 @@ def learn_rule(documents: DataFrame) -> str:
         seen.unpersist()
     limits = score_limits([(step["kind"], step["score"], step["right"], step["n"]) for step in steps])
     chosen = " ".join(f"when '{kind}' then {limit - 0.0005}D" for kind, limit in limits.items())
-    return f"({PRIVATE} or {score_sql(trees)} >= case c.kind {chosen} end)"
+    return f"(c.evident or {score_sql(trees)} >= case c.kind {chosen} end)"
 
 
 def score_limits(steps: list[tuple[str, float, float, float]]) -> dict[str, float]:
@@ -208,7 +207,10 @@ def with_private_spans(documents: DataFrame, rule: str | None) -> DataFrame:
     if rule is None:
         strict = strict_spans(F.coalesce("text", F.lit("")))
         return documents.withColumn("strict", strict).withColumn("spans", F.col("strict"))
-    more = F.expr(f"transform(filter(proposed, c -> {rule}), c -> struct(c.kind as kind, c.start as start, c.end as end))")
+    # Features are computed once, so that the trees stay short expressions.
+    features = ", ".join(f"cast({sql} as double)" for sql in FEATURES.values())
+    judged = f"transform(proposed, c -> struct(c.kind, c.start, c.end, {PRIVATE} as evident, array({features}) as features))"
+    more = F.expr(f"transform(filter({judged}, c -> {rule}), c -> struct(c.kind as kind, c.start as start, c.end as end))")
     return with_proposals(documents).withColumn("spans", F.concat("strict", more)).drop("proposed")
 
 
