@@ -68,10 +68,32 @@ def parse_date(c: Column | str, trimmed: bool = False) -> Column:
     return F.when(t.rlike(DATE_PATTERN), F.try_to_date(digits, "yyyyMMdd"))
 
 
+def _digits(t: Column) -> tuple[Column, Column]:
+    """All digits of a number's text without its exponent, and how many of them are decimals."""
+    mantissa = F.substring_index(F.lower(t), "e", 1)
+    power = F.substring_index(F.concat(F.lower(t), F.lit("e0")), "e", 2)
+    power = F.substring_index(power, "e", -1)
+    shift = F.coalesce(power.try_cast("int"), F.when(F.startswith(power, F.lit("-")), F.lit(-10**8)).otherwise(F.lit(10**8)))
+    decimals = F.when(F.contains(mantissa, F.lit(".")), F.length(F.substring_index(mantissa, ".", -1))).otherwise(0)
+    return F.translate(mantissa, "+-.", ""), decimals - shift
+
+
+def _short(t: Column) -> Column:
+    """Whether a text is too short for more than 20 decimals, as nearly all cells are."""
+    return (F.length(t) <= 20) & ~F.contains(F.lower(t), F.lit("e"))
+
+
 def parse_decimal(c: Column | str, trimmed: bool = False) -> Column:
-    """Trimmed cell as decimal(38,20) when it is a finite decimal, else null."""
+    """Trimmed cell as decimal(38,20) when it is a finite decimal, else null.
+
+    Further decimals are cut off, not rounded, so that rounding to cents happens once.
+    """
     t = _col(c) if trimmed else trim_ws(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,20)"))
+    digits, decimals = _digits(t)
+    kept = F.left(digits, F.length(digits) - decimals + 20)
+    cut = F.concat(F.when(F.startswith(t, F.lit("-")), "-").otherwise(""), F.lit("0"), kept, F.lit("e-20"))
+    exact = F.when(_short(t) | (decimals <= 20), t).otherwise(cut)
+    return F.when(t.rlike(NUMBER_PATTERN), exact.try_cast("decimal(38,20)"))
 
 
 def parse_money(c: Column | str, trimmed: bool = False) -> Column:
@@ -80,6 +102,10 @@ def parse_money(c: Column | str, trimmed: bool = False) -> Column:
 
 
 def parse_whole(c: Column | str, type_name: str = "int", trimmed: bool = False) -> Column:
-    """Whole number (``2.0`` and ``1e3`` count); null for fractions or failures."""
-    d = parse_decimal(c, trimmed)
-    return F.when(d == F.floor(d), d.try_cast(type_name))
+    """Whole number (``2.0`` and ``1e3`` count); null for fractions, however small, or failures."""
+    t = _col(c) if trimmed else trim_ws(c)
+    d = parse_decimal(t, trimmed=True)
+    digits, decimals = _digits(t)
+    nonzero = F.length(F.rtrim(digits, F.lit("0")))
+    whole = _short(t) | (nonzero == 0) | (decimals <= F.length(digits) - nonzero)
+    return F.when((d == F.floor(d)) & whole, d.try_cast(type_name))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innsight.operators.clean import clean_booking_lines, clean_otb_lines
 from innsight.operators.enrich import enrich_bookings
+from innsight.operators.nights import final_nights
 from innsight.operators.otb import first_received_otb, latest_snapshot_otb
 from innsight.operators.periods import booking_anchor
 from innsight.sources.tables import Portfolio
@@ -37,3 +38,8 @@ def otb_of(p: Portfolio) -> DataFrame:
 def otb_latest_of(p: Portfolio) -> DataFrame:
     """OTB view where the latest exported snapshot wins per stay date."""
     return latest_snapshot_otb(clean_otb_lines(p.export_files, p.otb_lines))
+
+
+def final_nights_of(p: Portfolio) -> DataFrame:
+    """Past nights whose rooms won't change any more."""
+    return final_nights(latest_snapshot_otb(clean_otb_lines(p.export_files, p.otb_lines), keep=["exported_at"]), p.hotels)

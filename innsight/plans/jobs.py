@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from innsight.operators import briefs as R
 from innsight.operators import budget as B
 from innsight.operators import production as A
+from innsight.operators import revenue as V
 from innsight.operators.periods import booking_anchor
 from innsight.plans import ingest as I
 from innsight.plans import scorecards as S
@@ -137,3 +138,17 @@ def import_booking_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def import_otb_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Import the on-the-books table from the delivered files' bytes, text and workbooks."""
     return I.import_otb_deliveries(Portfolio(spark, folder), _out(spark, folder, "import_otb_deliveries"))
+
+
+def _reconciled(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    return I.reconcile_overlapping_exports(Portfolio(spark, folder), _out(spark, folder, job))
+
+
+def rate_response(spark: SparkSession, folder: str) -> DataFrame:
+    """How bookings answer to the rate, and the rate with most revenue, per hotel and booking distance."""
+    return V.rate_response(_reconciled(spark, folder, "rate_response"))
+
+
+def rate_class_protection(spark: SparkSession, folder: str) -> DataFrame:
+    """Rooms to hold back from each rate type for guests on dearer ones."""
+    return V.rate_class_protection(_reconciled(spark, folder, "rate_class_protection"), Portfolio(spark, folder).hotels)

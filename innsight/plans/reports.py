@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from innsight import config
+from innsight.operators import accounts as S
 from innsight.operators import approx as Q
 from innsight.operators import budget as B
 from innsight.operators import coverage as C
 from innsight.operators import demand as D
 from innsight.operators import forecast as F_
 from innsight.operators import history as H
+from innsight.operators import nights as N
 from innsight.operators import otb as O
 from innsight.operators import pricing as P
 from innsight.operators import production as A
@@ -23,7 +25,7 @@ from innsight.operators.clean import coercion_audit as _coercion_audit
 from innsight.operators.clean import clean_booking_lines as _clean_booking_lines
 from innsight.operators.clean import clean_otb_lines, drop_total_rows, lines_of_accepted_files
 from innsight.operators.periods import period_bounds as _period_bounds
-from innsight.plans.inputs import anchors_of, bookings_of, otb_latest_of, otb_of, portfolio
+from innsight.plans.inputs import anchors_of, bookings_of, final_nights_of, otb_latest_of, otb_of, portfolio
 from innsight.sources.deliveries import workbook_records
 from innsight.sources.exports import AUDIT_COLUMNS, accepted_files
 from innsight.sources.exports import export_file_audit as _export_file_audit
@@ -495,3 +497,21 @@ def pace_shift_dates(spark: SparkSession, folder: str, threshold: float = 3.5) -
     """Stay dates whose booking speed between two snapshots departs from the usual."""
     snaps, files = _snapshots(portfolio(spark, folder))
     return D.pace_shift_dates(O.otb_pickup(snaps, files), files, threshold)
+
+
+def unconstrained_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand of past nights, including guests that a sold-out hotel turned away."""
+    return N.unconstrained_demand(final_nights_of(portfolio(spark, folder)))
+
+
+def group_displacement(spark: SparkSession, folder: str, group_rooms: int = N.GROUP_ROOMS) -> DataFrame:
+    """Lowest rate worth accepting for a group, per arrival date and length of stay."""
+    p = portfolio(spark, folder)
+    future = O.future_otb(otb_latest_of(p), anchors_of(bookings_of(p)))
+    ahead = future.join(p.hotels.select("property_id", "capacity"), "property_id")
+    return N.group_displacement(ahead, final_nights_of(p), group_rooms)
+
+
+def account_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spelling of a sales account with the usual spelling of the same channel."""
+    return S.account_identities(bookings_of(portfolio(spark, folder)))

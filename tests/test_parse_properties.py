@@ -86,3 +86,14 @@ def test_parsers_match_plain_python_rules(spark, cells):
         assert r["money"] == rule_money(r["n"]), r["n"]
         assert r["whole"] == rule_whole(r["n"]), r["n"]
         assert r["date"] == rule_date(r["d"]), r["d"]
+
+
+def test_long_numbers_are_judged_by_all_digits(spark):
+    texts = ["1e-21", "1.0000000000000000000001", "0.0049999999999999999999999", "-0.00500000000000000000000001", "0e-30",
+             "1" + "0" * 25 + "e-25", "12300e-2", "1.50e1", "0.1e1", "1e-99999", "2." + "0" * 40, "2." + "0" * 40 + "1",
+             "49999999999999999999999999e-28", "1e400"]
+    rows = spark.createDataFrame([(t,) for t in texts], "n string").select("n", parse_money("n"), parse_whole("n")).collect()
+    for text, money, whole in rows:
+        exact = None if text in ("1e400",) else Decimal(text)
+        assert money == (exact if exact is None else exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)), text
+        assert whole == (int(exact) if exact is not None and exact % 1 == 0 else None), text

@@ -22,6 +22,9 @@ REPORTS = sorted(n for n in dir(R) if not n.startswith("_") and callable(getattr
 # The one report whose window has no partition: it ranks one row per hotel.
 GLOBAL_RANKINGS = {"portfolio_attainment_ranking"}
 
+# Reports that need Python on the executors: reading workbooks, distributions that SQL lacks, Unicode forms.
+WITH_PYTHON = {"read_xlsx_reports", "overbooking_limits", "unconstrained_demand", "account_identities"}
+
 
 def plan_text(df) -> str:
     out = io.StringIO()
@@ -48,7 +51,8 @@ def unpartitioned_windows(text: str) -> int:
 @pytest.mark.parametrize("name", REPORTS)
 def test_plan_is_jvm_side_and_partitioned(spark, name):
     text = plan_text(getattr(R, name)(spark, os.path.join(data_dir(), "sf0.001")))
-    assert not re.search(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas", text), name
+    python = re.search(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas", text)
+    assert bool(python) == (name in WITH_PYTHON), name
     assert unpartitioned_windows(text) == (1 if name in GLOBAL_RANKINGS else 0), name
 
 
