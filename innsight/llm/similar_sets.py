@@ -148,10 +148,10 @@ def likely_links(sizes: np.ndarray, bits: list[bytes], groups: np.ndarray, simil
     return found + [(i, j, False) for i, j in unclear if part[i] != part[j]]
 
 
-def cells(reps: DataFrame, met: DataFrame, groups: DataFrame | None) -> DataFrame:
+def cells(members: DataFrame, groups: DataFrame | None) -> DataFrame:
     """Arrays of ``members`` that share a key; beyond ``CELL`` of them, each two parts of them meet in a cell."""
     parts = F.ceil(F.col("n") / CELL).cast("int")
-    members = met.join(reps.select("node", "n_shingles", "parity"), "node").withColumn("group", F.col("node"))
+    members = members.withColumn("group", F.col("node"))
     if groups is not None:
         members = members.join(groups, "node", "left").withColumn("group", F.coalesce("root", "node"))
     dealt = members.withColumn("own", F.pmod(F.xxhash64("node"), parts)).withColumn(
@@ -211,10 +211,11 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, similarit
     # Many keys have the same members; one of them is enough.
     once = written(shared.groupBy("n", "least", "mark").agg(F.min("key").alias("key")).select("key", "n"), folder)
     met = written(keys.join(once, "key"), folder)
+    members = written(met.join(reps.select("node", "n_shingles", "parity"), "node"), folder)
 
     links, groups = None, None
     for clear in (CLEAR, -1.0):
-        pairs = written(candidate_links(cells(reps, met, groups), similarity, clear), folder)
+        pairs = written(candidate_links(cells(members, groups), similarity, clear), folder)
         checked = written(confirmed(pairs, sets, size, similarity, folder), folder)
         similar = checked.filter("similar").select("u", "v")
         links = similar if links is None else links.unionByName(similar)
