@@ -12,11 +12,10 @@ The trees become one SQL expression, so all texts are read and judged inside the
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +24,9 @@ LEAST_SCORE = 0.5
 """Score below which no span is selected, however many of its kind are private."""
 USUAL_SCORE = 0.8
 """Score that selects spans of a kind for which no score proves precise enough."""
-FITTED_BY = 2
-"""Tasks that fit the trees; they read few rows many times."""
+TREES, DEPTH, STEP = 8, 3, 0.8
+MOST = 64
+"""Value at which features end."""
 SPAN = "array<struct<kind: string, start: int, end: int>>"
 
 #: Patterns of the strict rules.  Each starts only where a run of its characters starts,
@@ -77,6 +77,7 @@ FEATURES = {
     "contact": "cast(rlike(lower(c.before), 'mail|phone|tel|call|fax|contact|card|user|login') as int)",
     "joined": "cast(rlike(c.before, '[A-Za-z0-9_/]$') as int)",
 }
+FEATURE_ARRAY = f"array({', '.join(f'cast(least({sql}, {MOST}) as double)' for sql in FEATURES.values())})"
 
 
 def matches(text: Column, pattern: str, possible: Column) -> Column:
@@ -148,44 +149,63 @@ def with_proposals(documents: DataFrame) -> DataFrame:
     return out.withColumn("proposed", proposals(text, F.col("rest"))).drop("rest")
 
 
-def tree_sql(node) -> str:
-    """A fitted tree's node as nested conditions on the ``features`` of a span ``c``."""
-    if node.getClass().getSimpleName() == "LeafNode":
-        return f"{node.prediction():.6f}D"
-    split = node.split()
-    return f"if(c.features[{split.featureIndex()}] <= {split.threshold()}D, {tree_sql(node.leftChild())}, {tree_sql(node.rightChild())})"
+def fit_tree(x: np.ndarray, gap: np.ndarray, bend: np.ndarray, depth: int) -> tuple[str, np.ndarray]:
+    """A regression tree as SQL on the ``features`` of a span ``c``, and its value for each row of ``x``.
 
-
-def score_sql(model: GBTClassificationModel) -> str:
-    """Probability that the span ``c`` is private."""
-    trees = [f"{weight}D * {tree_sql(tree._java_obj.rootNode())}" for tree, weight in zip(model.trees, model.treeWeights)]
-    return f"1 / (1 + exp(-2 * ({' + '.join(trees)})))"
+    ``gap`` is how far each row's label lies from its score so far, ``bend`` how much the
+    score answers to a step; both are weighted by the row's count.
+    """
+    total, weight = gap.sum(), bend.sum()
+    best = total**2 / (weight + 1) + 1e-9, None, None
+    for feature in range(x.shape[1] if depth else 0):
+        order = np.argsort(x[:, feature], kind="stable")
+        values, left, below = x[order, feature], np.cumsum(gap[order]), np.cumsum(bend[order])
+        ends = np.flatnonzero(values[1:] > values[:-1])
+        gains = left[ends] ** 2 / (below[ends] + 1) + (total - left[ends]) ** 2 / (weight - below[ends] + 1)
+        if len(ends) and gains.max() > best[0]:
+            at = ends[gains.argmax()]
+            best = gains.max(), feature, (values[at] + values[at + 1]) / 2
+    _, feature, limit = best
+    if feature is None:
+        value = STEP * total / (weight + 1)
+        return f"{value:.6f}D", np.full(len(x), value)
+    low, out = x[:, feature] <= limit, np.empty(len(x))
+    (yes, out[low]), (no, out[~low]) = (fit_tree(x[rows], gap[rows], bend[rows], depth - 1) for rows in (low, ~low))
+    return f"if(c.features[{feature}] <= {limit}D, {yes}, {no})", out
+
+
+def boosted_trees(x: np.ndarray, label: np.ndarray, n: np.ndarray) -> tuple[str, np.ndarray]:
+    """Probability that a span is private: as SQL, and for each row of ``x``; rows with ``n`` of 0 teach nothing."""
+    trees, score = [], np.zeros(len(x))
+    for _ in range(TREES):
+        chance = 1 / (1 + np.exp(-score))
+        tree, values = fit_tree(x, n * (label - chance), n * chance * (1 - chance), DEPTH)
+        trees.append(tree)
+        score += values
+    return f"1 / (1 + exp(-({' + '.join(trees)})))", 1 / (1 + np.exp(-score))
 
 
 def learn_rule(documents: DataFrame) -> str:
     """SQL condition that selects judged spans ``c``: those with evidence, and those that the trees find alike.
 
-    Proposals of all documents are counted by what the trees look at, so no text is gathered.
+    Proposals of all documents are counted by what the trees look at, and the trees are
+    fitted to these counts.  Features end at ``MOST``, so the counts stay few however many
+    documents there are, and no text is gathered.
     """
     seen = with_proposals(documents.select("text")).select(F.explode("proposed").alias("c"))
-    columns = [F.expr(sql).cast("double").alias(name) for name, sql in FEATURES.items()]
     half = F.pmod(F.xxhash64("c.match", "c.before"), F.lit(2)).alias("half")
-    label = F.expr(PRIVATE).cast("double").alias("label")
-    seen = seen.select("c.kind", half, label, *columns).groupBy("kind", "half", "label", *FEATURES).agg(
-        F.count(F.lit(1)).cast("double").alias("n")).repartition(FITTED_BY).persist()
-    try:
-        if seen.filter("half = 0").select("label").distinct().count() < 2:
-            return "c.evident"
-        rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(seen)
-        trees = GBTClassifier(maxIter=8, maxDepth=3, seed=1, weightCol="n").fit(rows.filter("half = 0"))
-        score = F.round(vector_to_array("probability")[1], 3).alias("score")
-        steps = trees.transform(rows.filter("half = 1")).groupBy("kind", score).agg(
-            F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy(F.desc("score")).collect()
-    finally:
-        seen.unpersist()
-    limits = score_limits([(step["kind"], step["score"], step["right"], step["n"]) for step in steps])
+    counts = seen.select("c.kind", half, F.expr(PRIVATE).cast("double").alias("label"), F.expr(FEATURE_ARRAY).alias("features"))
+    rows = sorted(tuple(r) for r in counts.groupBy("kind", "half", "label", "features").agg(F.count(F.lit(1)).alias("n")).collect())
+    if len({label for _, half, label, _, _ in rows if half == 0}) < 2:
+        return "c.evident"
+    kinds, halves, labels, features, n = map(np.array, zip(*rows))
+    score_sql, scores = boosted_trees(features, labels, n * (halves == 0.0))
+    totals: dict[tuple, np.ndarray] = defaultdict(lambda: np.zeros(2))
+    for i in np.flatnonzero(halves == 1):
+        totals[round(float(scores[i]), 3), str(kinds[i])] += labels[i] * n[i], n[i]
+    limits = score_limits([(kind, score, *sums) for (score, kind), sums in sorted(totals.items(), reverse=True)])
     chosen = " ".join(f"when '{kind}' then {limit - 0.0005}D" for kind, limit in limits.items())
-    return f"(c.evident or {score_sql(trees)} >= case c.kind {chosen} end)"
+    return f"(c.evident or {score_sql} >= case c.kind {chosen} end)"
 
 
 def score_limits(steps: list[tuple[str, float, float, float]]) -> dict[str, float]:
@@ -208,8 +228,7 @@ def with_private_spans(documents: DataFrame, rule: str | None) -> DataFrame:
         strict = strict_spans(F.coalesce("text", F.lit("")))
         return documents.withColumn("strict", strict).withColumn("spans", F.col("strict"))
     # Features are computed once, so that the trees stay short expressions.
-    features = ", ".join(f"cast({sql} as double)" for sql in FEATURES.values())
-    judged = f"transform(proposed, c -> struct(c.kind, c.start, c.end, {PRIVATE} as evident, array({features}) as features))"
+    judged = f"transform(proposed, c -> struct(c.kind, c.start, c.end, {PRIVATE} as evident, {FEATURE_ARRAY} as features))"
     more = F.expr(f"transform(filter({judged}, c -> {rule}), c -> struct(c.kind as kind, c.start as start, c.end as end))")
     return with_proposals(documents).withColumn("spans", F.concat("strict", more)).drop("proposed")
 
