@@ -21,9 +21,13 @@ from pyspark.sql import functions as F
 
 END = "\r\n\r\n"
 RANGE_ROWS = 200_000
-ENTRY = ["url_key", "timestamp", "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-ENTRY_TYPES = ("url_key string, timestamp string, page_id long, payload_bytes long, payload_digest string, "
-               "record_type string, refers_to long, run string")
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+"""Says that a revisit record leaves out its payload because an earlier record has an equal one."""
+ENTRY = ["url_key", "timestamp", "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+         "archive_offset"]
+INDEX = [*ENTRY, "archive"]
+INDEX_TYPES = ("url_key string, timestamp string, page_id long, payload_bytes long, payload_digest string, "
+               "record_type string, refers_to long, archive_offset long, archive string")
 
 
 def base32_sha1(text: Column) -> Column:
@@ -66,6 +70,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: Column, least_byt
         header("WARC-Target-URI", F.col("url")),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         header("WARC-Refers-To", page("refers_to")),
+        header("WARC-Profile", F.when(repeat, REVISIT_PROFILE)),
         F.lit("Content-Type: application/http; msgtype=response\r\n"),
         header("Content-Length", F.octet_length("block").cast("string")),
         F.lit("\r\n"), "block",
@@ -86,13 +91,16 @@ def url_key(url: str | None) -> str:
 
 
 class RecordReader:
-    """Puts WARC records together from an archive's text, cut at every blank line."""
+    """Puts WARC records together from an archive's text, cut at every blank line.
+
+    Each comes with the byte at which it starts in the uncompressed archive.
+    """
 
     def __init__(self):
         self.parts: list[bytes] = []
-        self.size, self.need = 0, 0
+        self.size, self.need, self.offset = 0, 0, 0
 
-    def feed(self, piece: str) -> Iterator[tuple[dict[str, str], bytes]]:
+    def feed(self, piece: str) -> Iterator[tuple[dict[str, str], bytes, int]]:
         data = (piece + END).encode("utf-8")
         self.parts.append(data)
         self.size += len(data)
@@ -105,12 +113,13 @@ class RecordReader:
             if not end or len(data) < self.need:
                 self.parts = [data]
                 return
-            yield fields, rest[:length]
+            yield fields, rest[:length], self.offset
+            self.offset += self.need
             data = data[self.need:]
             self.parts, self.size, self.need = [data], len(data), 0
 
 
-def entry(fields: dict[str, str], block: bytes) -> tuple:
+def entry(fields: dict[str, str], block: bytes, offset: int) -> tuple:
     """Index entry of one record; a response's digest and length are those of its payload as read."""
     def page(name: str) -> int | None:
         return int(fields[name].removeprefix("<urn:page:").rstrip(">")) if name in fields else None
@@ -122,11 +131,11 @@ def entry(fields: dict[str, str], block: bytes) -> tuple:
         size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
     time = "".join(c for c in fields.get("WARC-Date", "") if c.isdigit())
     return (url_key(fields.get("WARC-Target-URI")), time, page("WARC-Record-ID"), size, digest, kind,
-            page("WARC-Refers-To"))
+            page("WARC-Refers-To"), offset)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Index entries of all records in a folder of WARC files, each with its archive as ``run``."""
+    """Index entries of all records in a folder of WARC files, each with its ``archive``."""
     def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         run, reader = None, RecordReader()
         for batch in batches:
@@ -135,11 +144,11 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 if file != run:
                     run, reader = file, RecordReader()
                 found.extend((*entry(*record), run) for record in reader.feed(piece))
-            table = pd.DataFrame(found, columns=[*ENTRY, "run"])
+            table = pd.DataFrame(found, columns=INDEX)
             yield table.astype({"page_id": "Int64", "refers_to": "Int64"})
 
     lines = spark.read.option("lineSep", END).text(folder)
-    return lines.select("value", F.col("_metadata.file_path").alias("run")).mapInPandas(entries, ENTRY_TYPES)
+    return lines.select("value", F.col("_metadata.file_path").alias("run")).mapInPandas(entries, INDEX_TYPES)
 
 
 def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
@@ -181,9 +190,9 @@ def merged_index(entries: DataFrame) -> DataFrame:
     def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         runs: dict[str, list[tuple]] = {}
         for batch in batches:
-            columns = [batch[c].astype(object).where(batch[c].notna(), None).tolist() for c in ENTRY]
-            for run, row in zip(batch["run"], zip(*columns)):
-                runs.setdefault(run, []).append(row)
+            columns = [batch[c].astype(object).where(batch[c].notna(), None).tolist() for c in INDEX]
+            for row in zip(*columns):
+                runs.setdefault(row[-1], []).append(row)
 
         def key(row: tuple) -> tuple:
             return row[0], row[1], row[2] is not None, row[2] or 0
@@ -193,18 +202,20 @@ def merged_index(entries: DataFrame) -> DataFrame:
         for _, _, row in merge_runs(runs_in_order):
             found.append(row)
             if len(found) == 10_000:
-                yield pd.DataFrame(found, columns=ENTRY).astype({"page_id": "Int64", "refers_to": "Int64"})
+                yield pd.DataFrame(found, columns=INDEX).astype({"page_id": "Int64", "refers_to": "Int64"})
                 found = []
-        yield pd.DataFrame(found, columns=ENTRY).astype({"page_id": "Int64", "refers_to": "Int64"})
+        yield pd.DataFrame(found, columns=INDEX).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     ranges = math.ceil(entries.count() / RANGE_ROWS) or 1
     ranges = max(ranges, entries.sparkSession.sparkContext.defaultParallelism)
-    return entries.repartitionByRange(ranges, *order).mapInPandas(merged, ENTRY_TYPES.rpartition(",")[0])
+    return entries.repartitionByRange(ranges, *order).mapInPandas(merged, INDEX_TYPES)
 
 
 def capture_history(pages: DataFrame, folder: str, captured_at: Column, least_bytes: int = 0) -> DataFrame:
     """Write ``pages`` to archives in ``folder``, read them back and return the ordered index.
 
+    An entry names the ``archive`` and the byte at which its record starts there once uncompressed.
+
     A null ``html`` is an empty payload, a null ``url`` has the key ``)/``.  A page with a
     null id is written as a response of its own.  Repeated rows are written and returned
     as often as they occur.  Other columns of ``pages`` play no part.

@@ -69,8 +69,13 @@ def base_rules(documents: DataFrame) -> DataFrame:
     return counted.withColumn("base_failed", failed)
 
 
-def shared_line_words(documents: DataFrame, most: int = LINE_DOCUMENTS) -> DataFrame:
-    """``shared_words``: words of each document in lines that too many texts of its source hold.
+def normalised(line: Column) -> Column:
+    """A line as it is compared with others: small letters, single spaces."""
+    return F.trim(F.regexp_replace(F.lower(line), SPACE, " "))
+
+
+def shared_lines(documents: DataFrame, most: int = LINE_DOCUMENTS) -> DataFrame:
+    """Hashes of each document's lines that too many texts of its source hold, with their number of words ``n``.
 
     These are over ``most`` texts and over ``LINE_SHARE`` percent of the source's texts.
     """
@@ -83,11 +88,32 @@ def shared_line_words(documents: DataFrame, most: int = LINE_DOCUMENTS) -> DataF
     texts = rows.select("source", "line", "text_hash").distinct().groupBy("source", "line").count()
     sizes = rows.select("source", "text_hash").distinct().groupBy(F.col("source").alias("of")).agg(
         F.count(F.lit(1)).alias("size")).filter(F.col("size") > most)
-    many = texts.filter(F.col("count") > most).join(F.broadcast(sizes), F.col("source").eqNullSafe(F.col("of")))
+    many = texts.filter(F.col("count") > most).join(sizes, F.col("source").eqNullSafe(F.col("of")))
     shared = many.filter(100 * F.col("count") > LINE_SHARE * F.col("size")).select(
         F.col("source").alias("s"), F.col("line").alias("l"))
-    found = rows.join(shared, F.col("source").eqNullSafe(F.col("s")) & (F.col("line") == F.col("l")))
-    return found.groupBy("doc_id", "text_hash").agg(F.sum("n").alias("shared_words"))
+    return rows.join(shared, F.col("source").eqNullSafe(F.col("s")) & (F.col("line") == F.col("l")))
+
+
+def shared_line_words(documents: DataFrame, most: int = LINE_DOCUMENTS) -> DataFrame:
+    """``shared_words``: words of each document in lines that too many texts of its source hold."""
+    return shared_lines(documents, most).groupBy("doc_id", "text_hash").agg(F.sum("n").alias("shared_words"))
+
+
+def without_shared_lines(documents: DataFrame, most: int = LINE_DOCUMENTS) -> DataFrame:
+    """``documents`` with each ``text`` freed of the lines that too many texts of its source hold.
+
+    Other lines, blank ones included, stay as they are, and so do all other columns, null
+    texts and repeated rows.
+    """
+    checkpoint_root(documents.sparkSession)
+    text = F.coalesce("text", F.lit(""))
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", "source", text.alias("text"), F.xxhash64(text).alias("text_hash"))
+    found = shared_lines(rows.drop("row"), most).groupBy(F.col("doc_id").alias("d"), F.col("text_hash").alias("t")).agg(
+        F.collect_set("line").alias("shared"))
+    rows = rows.join(found, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("t")), "left")
+    own = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("shared", F.xxhash64(normalised(line))))
+    cleaned = F.when(F.col("shared").isNull(), F.col("row.text")).otherwise(F.array_join(own, "\n"))
+    return rows.select(F.col("row").withField("text", cleaned).alias("row")).select("row.*")
 
 
 def quality_rules(documents: DataFrame, most: int = LINE_DOCUMENTS) -> DataFrame:

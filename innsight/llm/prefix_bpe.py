@@ -156,3 +156,27 @@ def token_digests(documents: DataFrame, vocabulary: str | None = None) -> DataFr
 
     text = F.coalesce("text", F.lit(""))
     return documents.select("doc_id", digests(text).alias("found")).select("doc_id", "found.*")
+
+
+def token_ids(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """``doc_id`` and token ``ids`` of every document; a null text has none."""
+
+    @F.pandas_udf("array<int>")
+    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        texts = PrefixEncoder(Vocabulary(vocabulary_path(vocabulary))).texts()
+        for batch in batches:
+            yield pd.Series([np.frombuffer(texts.bytes_of(text), "<i4") for text in batch], dtype=object)
+
+    return documents.select("doc_id", ids(F.coalesce("text", F.lit(""))).alias("ids"))
+
+
+def decoded_texts(tokens: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """``doc_id`` and ``text`` of documents given by their token ``ids``."""
+
+    @F.pandas_udf("string")
+    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        decoder = Decoder(Vocabulary(vocabulary_path(vocabulary)))
+        for batch in batches:
+            yield pd.Series([decoder.text(np.asarray(ids, "<u4").tobytes()) for ids in batch], dtype=object)
+
+    return tokens.select("doc_id", text("ids").alias("text"))
