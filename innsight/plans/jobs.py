@@ -15,12 +15,14 @@ from innsight.operators import briefs as R
 from innsight.operators import budget as B
 from innsight.operators import production as A
 from innsight.operators import revenue as V
+from innsight.operators import seasons as Y
+from innsight.operators.clean import clean_otb_lines
 from innsight.operators.periods import booking_anchor
 from innsight.plans import ingest as I
 from innsight.plans import scorecards as S
 from innsight.plans.inputs import bookings_of, otb_of
 from innsight.session import dataset_tag, output_root
-from innsight.sources.exports import AUDIT_COLUMNS
+from innsight.sources.exports import AUDIT_COLUMNS, accepted_files
 from innsight.sources.exports import export_file_audit as export_file_audit_view
 from innsight.sources.tables import Portfolio
 
@@ -152,3 +154,15 @@ def rate_response(spark: SparkSession, folder: str) -> DataFrame:
 def rate_class_protection(spark: SparkSession, folder: str) -> DataFrame:
     """Rooms to hold back from each rate type for guests on dearer ones."""
     return V.rate_class_protection(_reconciled(spark, folder, "rate_class_protection"), Portfolio(spark, folder).hotels)
+
+
+def past_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """What was forecast at the start of each quarter, and what came of it.  Lines are cleaned once."""
+    p, path = Portfolio(spark, folder), os.path.join(_out(spark, folder, "past_forecasts"), "lines")
+    clean_otb_lines(p.export_files, p.otb_lines).write.mode("overwrite").parquet(path)
+    return Y.past_forecasts(spark.read.parquet(path), accepted_files(p.export_files, "otb"), p.hotels)
+
+
+def forecast_track_record(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each way of forecasting rooms was off in the past, per hotel and distance."""
+    return Y.forecast_track_record(past_forecasts(spark, folder))

@@ -21,6 +21,7 @@ from innsight.operators import nights as N
 from innsight.operators import otb as O
 from innsight.operators import pricing as P
 from innsight.operators import production as A
+from innsight.operators import seasons as Y
 from innsight.operators.clean import coercion_audit as _coercion_audit
 from innsight.operators.clean import clean_booking_lines as _clean_booking_lines
 from innsight.operators.clean import clean_otb_lines, drop_total_rows, lines_of_accepted_files
@@ -504,6 +505,11 @@ def unconstrained_demand(spark: SparkSession, folder: str) -> DataFrame:
     return N.unconstrained_demand(final_nights_of(portfolio(spark, folder)))
 
 
+def seasonal_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Rooms sold per hotel and night until the end of next year, with the range of likely outcomes."""
+    return Y.seasonal_demand_forecast(final_nights_of(portfolio(spark, folder)))
+
+
 def group_displacement(spark: SparkSession, folder: str, group_rooms: int = N.GROUP_ROOMS) -> DataFrame:
     """Lowest rate worth accepting for a group, per arrival date and length of stay."""
     p = portfolio(spark, folder)
