@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.operators.nights import final_nights
-from innsight.operators.otb import latest_snapshot_otb, snapshot_rows, stay_demand_forecast
+from innsight.operators.otb import (
+    latest_snapshot_otb, snapshot_rows, snapshot_totals, stay_demand_forecast, usual_pickup_of_totals,
+)
 
 YEAR = 364
 """Days to the same weekday a year before."""
@@ -72,27 +74,53 @@ def known_at_starts(rows: DataFrame, ends: DataFrame) -> DataFrame:
     first = F.add_months(F.trunc("received_at", "quarter"), 3)
     days = rows.join(ends, "property_id").filter(first <= F.col("end_on")).withColumn(
         "start_on", F.explode(F.sequence(first, F.col("end_on"), F.expr("interval 3 months"))))
-    ids = {name: F.struct("start_on", name) for name in ("property_id", "file_id")}
+    ids = {name: F.struct("start_on", name) for name in ("property_id", "file_id") if name in rows.columns}
     return days.withColumns(ids).drop("start_on", "end_on")
 
 
-def past_forecasts(lines: DataFrame, files: DataFrame, hotels: DataFrame) -> DataFrame:
+def by_quarter(lines: DataFrame) -> DataFrame:
+    """Lines whose hotel id is a pair with the quarter in which they were received."""
+    return lines.withColumn("property_id", F.struct(F.trunc("received_at", "quarter").alias("received_at"), "property_id"))
+
+
+def _hotels_again(rows: DataFrame) -> DataFrame:
+    return rows.select("property_id.*", *[c for c in rows.columns if c != "property_id"])
+
+
+def latest_by_quarter(lines: DataFrame) -> DataFrame:
+    """The latest row of each stay date among the lines received in each quarter; no other can be the latest at a start."""
+    return _hotels_again(latest_snapshot_otb(by_quarter(lines), keep=["exported_at"]))
+
+
+def totals_by_quarter(lines: DataFrame) -> DataFrame:
+    """:func:`snapshot_totals` of the lines received in each quarter."""
+    return _hotels_again(snapshot_totals(snapshot_rows(by_quarter(lines))))
+
+
+def past_forecasts(lines: DataFrame, picked: DataFrame, totals: DataFrame, files: DataFrame, hotels: DataFrame) -> DataFrame:
     """Forecasts made at the start of each quarter and what came of them, a row per hotel, start and night.
 
-    ``lines`` are the cleaned on-the-books lines of ``files``.  Nights count if they were on
-    the books at the start, are final now, and the night a year before was final then.
+    ``lines`` are the cleaned on-the-books lines of ``files``; ``picked`` and ``totals`` are their
+    :func:`latest_by_quarter` and :func:`totals_by_quarter`.  Only these, and the lines of each hotel's
+    last file before a start, are repeated by start.  Nights count if they were on the books at the
+    start, are final now, and the night a year before was final then.
     """
-    outcomes = final_nights(latest_snapshot_otb(lines, keep=["exported_at"]), hotels)
+    outcomes = final_nights(latest_snapshot_otb(picked, keep=["exported_at"]), hotels)
     ends = outcomes.groupBy("property_id").agg(F.max("stay_date").alias("end_on"))
-    lines, files = known_at_starts(lines, ends), known_at_starts(files, ends)
+    files = known_at_starts(files, ends)
+    last = files.groupBy("property_id").agg(F.max(F.struct("exported_at", "file_id")).alias("last"))
+    # At most one file per hotel and start, so the lines need not be shuffled to find theirs.
+    last = F.broadcast(last.select("last.file_id.file_id").distinct())
+    newest = known_at_starts(lines.join(last, "file_id", "left_semi"), ends)
     hotels = files.select("property_id").distinct().join(
         hotels.select(F.col("property_id").alias("id"), "capacity"), F.col("property_id.property_id") == F.col("id")).drop("id")
-    latest = latest_snapshot_otb(lines, keep=["exported_at"])
+    latest = latest_snapshot_otb(known_at_starts(picked, ends), keep=["exported_at"])
     final = final_nights(latest, hotels)
     key = ["property_id", "stay_date"]
     year_ago = final.select("property_id", F.date_add("stay_date", YEAR).alias("stay_date"),
                             F.col("total_rooms").cast("double").alias("last_year"))
-    books = stay_demand_forecast(snapshot_rows(lines), latest.drop("exported_at"), files, hotels)
+    pickup = usual_pickup_of_totals(known_at_starts(totals, ends), latest)
+    books = stay_demand_forecast(snapshot_rows(newest), latest.drop("exported_at"), files, hotels, pickup)
     season = seasonal_demand_forecast(final)
     rows = latest.select(*key, F.col("total_rooms").cast("double").alias("booked")).filter(
         F.col("stay_date") >= F.col("property_id.start_on"))

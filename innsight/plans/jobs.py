@@ -31,6 +31,12 @@ def _out(spark: SparkSession, folder: str, job: str) -> str:
     return os.path.join(output_root(spark), dataset_tag(folder), job)
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """The table as read back from ``path``, so that it is worked out once however often it is used."""
+    I.write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ingest_booking_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Write the portfolio bookings table and its rejects; rerunning replaces them."""
     return I.ingest_booking_exports(Portfolio(spark, folder), _out(spark, folder, "ingest_booking_exports"))
@@ -157,10 +163,15 @@ def rate_class_protection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def past_forecasts(spark: SparkSession, folder: str) -> DataFrame:
-    """What was forecast at the start of each quarter, and what came of it.  Lines are cleaned once."""
-    p, path = Portfolio(spark, folder), os.path.join(_out(spark, folder, "past_forecasts"), "lines")
-    clean_otb_lines(p.export_files, p.otb_lines).write.mode("overwrite").parquet(path)
-    return Y.past_forecasts(spark.read.parquet(path), accepted_files(p.export_files, "otb"), p.hotels)
+    """What was forecast at the start of each quarter, and what came of it.
+
+    Lines are cleaned once, and summed up by the quarter in which they were received.
+    """
+    p, out = Portfolio(spark, folder), _out(spark, folder, "past_forecasts")
+    lines = _written(clean_otb_lines(p.export_files, p.otb_lines), os.path.join(out, "lines"))
+    picked = _written(Y.latest_by_quarter(lines), os.path.join(out, "latest"))
+    totals = _written(Y.totals_by_quarter(lines), os.path.join(out, "totals"))
+    return Y.past_forecasts(lines, picked, totals, accepted_files(p.export_files, "otb"), p.hotels)
 
 
 def forecast_track_record(spark: SparkSession, folder: str) -> DataFrame:

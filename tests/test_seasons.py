@@ -7,6 +7,7 @@ import math
 import random
 import statistics
 
+from innsight.operators import otb as O
 from innsight.operators import seasons as Y
 from tests.conftest import approx, d, rows_of
 
@@ -69,3 +70,21 @@ def test_track_record_averages_errors(spark):
              for r in rows_of(Y.forecast_track_record(past))}
     assert found == {("books", "0-29"): (2, -1.0, 3.0), ("season", "0-29"): (2, -0.5, 0.5), ("last_year", "0-29"): (2, 1.5, 1.5),
                      ("books", "30-89"): (1, 0.0, 0.0), ("season", "30-89"): (1, 0.0, 0.0), ("last_year", "30-89"): (1, -3.0, 3.0)}
+
+
+def test_starts_repeat_only_what_a_quarter_adds_up_to(spark):
+    """Twenty exports of the same nights in one quarter leave one row per night to repeat, and the same pickup."""
+    exported = [dt.datetime(2025, 1, 1) + dt.timedelta(days=k) for k in range(20)]
+    lines = spark.createDataFrame(
+        [(1, d("2025-01-15") + dt.timedelta(days=n), "", 0, 0, 10 + k + n, 0.0, 0, 0, 0, k, 5 + n, at, at)
+         for k, at in enumerate(exported) for n in range(3)],
+        "property_id long, stay_date date, weekday_label string, fit_rooms long, group_rooms long, total_rooms long, occ_pct double, "
+        "adr int, revpar int, total_revenue int, file_id long, line_no int, exported_at timestamp, received_at timestamp")
+    picked = Y.latest_by_quarter(lines)
+    assert {(r["stay_date"].day, r["total_rooms"], r["received_at"]) for r in rows_of(picked)} == {
+        (15 + n, 29 + n, d("2025-01-01")) for n in range(3)} and picked.count() == 3
+    files = lines.select("file_id", "exported_at").distinct()
+    keys = ("property_id", "band", "expected_pickup", "samples")
+    expected = rows_of(O.usual_pickup(O.snapshot_rows(lines), O.latest_snapshot_otb(lines), files).select(*keys))
+    found = rows_of(O.usual_pickup_of_totals(Y.totals_by_quarter(lines).drop("received_at"), picked).select(*keys))
+    assert expected and sorted(map(str, found)) == sorted(map(str, expected))
