@@ -17,10 +17,9 @@ from innsight.operators import production as A
 from innsight.operators import revenue as V
 from innsight.operators import seasons as Y
 from innsight.operators.clean import clean_otb_lines
-from innsight.operators.periods import booking_anchor
+from innsight.operators.periods import booking_anchor, recent_bookings
 from innsight.plans import ingest as I
 from innsight.plans import scorecards as S
-from innsight.plans.inputs import bookings_of, otb_of
 from innsight.session import dataset_tag, output_root
 from innsight.sources.exports import AUDIT_COLUMNS, accepted_files
 from innsight.sources.exports import export_file_audit as export_file_audit_view
@@ -88,8 +87,10 @@ def outlook_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _briefs(p: Portfolio, bookings: DataFrame, otb: DataFrame):
-    anchors = booking_anchor(bookings)
+def _briefs(spark: SparkSession, folder: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """Production and outlook briefs; their many figures come from tables that are cleaned and written once."""
+    p, bookings, anchors = _written_bookings(spark, folder, job)
+    bookings, otb = recent_bookings(bookings, anchors), I.ingest_otb_exports(p, _out(spark, folder, job))
     budget = B.resolve_budget(p.budget_targets, p.budget_edits)
     prod = R.production_brief(
         A.kpi_summary(bookings, anchors), A.period_comparison(bookings, anchors),
@@ -103,14 +104,12 @@ def _briefs(p: Portfolio, bookings: DataFrame, otb: DataFrame):
 
 def production_brief(spark: SparkSession, folder: str) -> DataFrame:
     """One fact row and readable brief per hotel and grain on production."""
-    p = Portfolio(spark, folder)
-    return _briefs(p, bookings_of(p), otb_of(p))[0]
+    return _briefs(spark, folder, "production_brief")[0]
 
 
 def outlook_brief(spark: SparkSession, folder: str) -> DataFrame:
     """One fact row and readable brief per hotel on the reporting month's budget position."""
-    p = Portfolio(spark, folder)
-    return _briefs(p, bookings_of(p), otb_of(p))[1]
+    return _briefs(spark, folder, "outlook_brief")[1]
 
 
 def generate_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,8 +118,7 @@ def generate_reports(spark: SparkSession, folder: str) -> DataFrame:
     The reports are written once and read back, so the text function runs once
     per brief however often the result is used.
     """
-    p = Portfolio(spark, folder)
-    prod, outlook = _briefs(p, bookings_of(p), otb_of(p))
+    prod, outlook = _briefs(spark, folder, "generate_reports")
     path = os.path.join(_out(spark, folder, "generate_reports"), "reports")
     I.write_table(R.generate_reports(prod, outlook), path)
     return spark.read.parquet(path)
