@@ -44,28 +44,33 @@ def nightly_report_run(p: Portfolio, out_dir: str, text_fn: Callable[[str], str]
         return B.resolve_budget(p.budget_targets, p.budget_edits)
 
     def bookings_step() -> None:
-        I.ingest_booking_exports(p, out_dir)
+        # Nearly every later table needs the reporting dates, which take a pass over all bookings.
+        I.write_table(booking_anchor(I.ingest_booking_exports(p, out_dir)), path("anchors"))
+
+    def anchors_of_run() -> DataFrame:
+        # Missing if the run was stopped just after its bookings were written.
+        if not I.table_complete(spark, path("anchors")):
+            I.write_table(booking_anchor(read(path("bookings"))), path("anchors"))
+        return read(path("anchors"))
 
     def otb_step() -> None:
         I.ingest_otb_exports(p, out_dir)
         I.upsert_otb_snapshots(p, out_dir)
 
     def production_step() -> None:
-        bookings = read(path("bookings"))
-        anchors = booking_anchor(bookings)
+        bookings, anchors = read(path("bookings")), anchors_of_run()
         S.write_production_details(bookings, anchors, path("production"))
         I.write_table(S.production_scorecard(bookings, anchors, budget(), p.hotels), path("production/scorecard"))
 
     def outlook_step() -> None:
-        anchors = booking_anchor(read(path("bookings")))
+        anchors = anchors_of_run()
         otb = read(path("otb"))
         S.write_outlook_details(otb, anchors, budget(), p.hotels, path("outlook"))
         I.write_table(S.outlook_scorecard(otb, anchors, budget()), path("outlook/scorecard"))
 
     def reports_step() -> None:
-        all_bookings = read(path("bookings"))
-        anchors = booking_anchor(all_bookings)
-        bookings = recent_bookings(all_bookings, anchors)
+        anchors = anchors_of_run()
+        bookings = recent_bookings(read(path("bookings")), anchors)
         otb = read(path("otb"))
         prod = R.production_brief(
             A.kpi_summary(bookings, anchors), A.period_comparison(bookings, anchors),

@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from innsight.operators import production as A
+from innsight.plans import jobs, nightly
 from innsight.plans import reports as R
 from innsight.plans.inputs import anchors_of, bookings_of
 from innsight.sources.tables import Portfolio
-from tests.conftest import data_dir
+from tests.conftest import data_dir, export_file, write_portfolio
 
 REPORTS = sorted(n for n in dir(R) if not n.startswith("_") and callable(getattr(R, n))
                  and getattr(getattr(R, n), "__module__", "") == R.__name__)
@@ -89,3 +90,17 @@ def test_recent_bookings_change_no_period_report(spark, scratch_dir):
         a, b = report(table, anchors), report(recent, anchors)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert "booked_on" in re.search(r"PushedFilters: \[(.*?)\]", plan_text(recent)).group(1)
+
+
+def test_briefs_read_tables_written_once(spark, scratch_dir):
+    """The raw lines are parsed for the written tables only, not again for every figure of a brief."""
+    write_portfolio(scratch_dir, export_files=[export_file(1)])
+    for brief in jobs._briefs(spark, scratch_dir, "briefs"):
+        assert not [path for path in brief.inputFiles() if "booking_lines" in path or "otb_lines" in path]
+
+
+def test_nightly_run_writes_reporting_dates_once(spark, scratch_dir):
+    write_portfolio(scratch_dir, export_files=[export_file(1)])
+    out = os.path.join(scratch_dir, "nightly")
+    nightly.nightly_report_run(Portfolio(spark, scratch_dir), out)
+    assert spark.read.parquet(os.path.join(out, "anchors")).columns == ["property_id", "as_of"]
