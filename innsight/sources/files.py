@@ -45,9 +45,10 @@ def split_records(text: F.Column) -> F.Column:
 def split_cells(record: F.Column) -> F.Column:
     """All cells of a CSV record, unquoted, however many there are."""
     found = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CELL), F.lit(1))
-    return F.transform(found, lambda cell: F.when(
+    unquoted = F.transform(found, lambda cell: F.when(
         cell.startswith('"'), F.replace(F.regexp_replace(cell, r'^"|"([^",]*)$', "$1"), F.lit('""'), F.lit('"')),
     ).otherwise(cell))
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ",", -1))
 
 
 def read_export_files(spark: SparkSession, paths: str | list[str], kind: str) -> tuple[DataFrame, DataFrame]:
@@ -57,7 +58,8 @@ def read_export_files(spark: SparkSession, paths: str | list[str], kind: str) ->
     path), ``file_name``, ``kind``, ``encoding`` ('utf-8' or null when the bytes
     are not UTF-8), ``title_line1..3``, ``header_line``, ``n_columns`` and
     ``byte_size``.  ``raw lines`` has one row per non-blank data line:
-    ``file_id``, ``line_no`` (1-based position in the file) and ``cells``.
+    ``file_id``, ``line_no`` (1-based position in the file), ``cells`` and ``places``,
+    the positions of the booking columns among the cells (null if the file lacks one).
     """
     return parse_export_files(spark.read.format("binaryFile").load(paths), kind)
 
@@ -79,8 +81,8 @@ def parse_export_files(raw: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]
     # linear array functions (no per-element indexing into the line array).
     blank = F.transform("lines", lambda line: trim_ws(line) == "")
     after_titles = F.slice(blank, titles + 1, F.greatest(F.size("lines") - titles, F.lit(0)))
-    first = F.array_position(after_titles, False)
-    per_file = per_file.withColumn("header_pos", F.when(first > 0, (first + titles).cast("int")))
+    per_file = per_file.withColumn("first", F.array_position(after_titles, False))
+    per_file = per_file.withColumn("header_pos", F.when(F.col("first") > 0, (F.col("first") + titles).cast("int")))
     per_file = per_file.withColumn(
         "header", F.when(F.col("header_pos").isNotNull(), F.struct(
             F.col("header_pos").alias("pos"), F.try_element_at("lines", F.col("header_pos")).alias("line")))
@@ -95,26 +97,35 @@ def parse_export_files(raw: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]
         F.size(split_cells(header_line)).cast("int").alias("n_columns"),
         F.col("byte_size").cast("long").alias("byte_size"),
     )
-    lines = per_file.filter(F.col("header").isNotNull() & F.col("utf8")).select(
-        "file_id", F.col("header.pos").alias("header_pos"), F.posexplode("lines").alias("pos", "line")
-    ).select("file_id", (F.col("pos") + 1).cast("int").alias("line_no"), "header_pos", "line")
-    lines = lines.filter((F.col("line_no") > F.col("header_pos")) & (trim_ws("line") != ""))
+    # Lines are judged once they stand alone: a condition on the file alone, null checks included, would
+    # move below the splitting and split each text again for every mention of it.
+    lines = with_places(per_file, header_line).select(
+        "file_id", F.col("header.pos").alias("header_pos"), "places",
+        F.posexplode_outer(F.when(F.col("utf8"), F.col("lines"))).alias("pos", "line"),
+    ).select("file_id", (F.col("pos") + 1).cast("int").alias("line_no"), "header_pos", "places", "line")
+    lines = lines.filter(F.coalesce((F.col("line_no") > F.col("header_pos")) & (trim_ws("line") != ""), F.lit(False)))
     # Empty cells stay empty text; only cells past the end of a line are null.
-    cells = lines.select("file_id", "line_no", split_cells(F.col("line")).alias("cells"))
+    cells = lines.select("file_id", "line_no", split_cells(F.col("line")).alias("cells"), "places")
     return files, cells
 
 
+def with_places(files: DataFrame, header_line: F.Column) -> DataFrame:
+    """``files`` with the ``places`` of the booking columns in the header row, found once a file."""
+    files = files.withColumn("h", F.transform(split_cells(header_line), lambda p: trim_ws(p)))
+    found = [F.array_position("h", text).cast("int") for text in (*BOOKING_HEADERS.values(), REMARKS_HEADER)]
+    return files.withColumn("places", F.array(*[F.when(at > 0, at) for at in found])).drop("h")
+
+
 def booking_lines_from_files(files: DataFrame, cells: DataFrame) -> DataFrame:
     """Booking lines named by header: each file's header text picks its cells."""
-    headers = files.select("file_id", F.transform(split_cells(F.col("header_line")), lambda p: trim_ws(p)).alias("h"))
-    joined = cells.join(headers, "file_id")
+    places = with_places(files, F.col("header_line")).select("file_id", "places")
+    return named_booking_lines(cells.join(places, "file_id"))
 
-    def cell(header_text: str) -> F.Column:
-        idx = F.array_position(F.col("h"), header_text)
-        return F.when(idx > 0, F.try_element_at(F.col("cells"), idx.cast("int")))
 
-    named = [cell(BOOKING_HEADERS[c]).alias(c) for c in BOOKING_HEADERS]
-    return joined.select("file_id", "line_no", *named, cell(REMARKS_HEADER).alias("remarks"))
+def named_booking_lines(cells: DataFrame) -> DataFrame:
+    """Booking lines of ``cells`` that come with the ``places`` of the booking columns."""
+    return cells.select("file_id", "line_no", *[
+        F.try_element_at("cells", F.col("places")[i]).alias(name) for i, name in enumerate((*BOOKING_HEADERS, "remarks"))])
 
 
 def otb_lines_from_files(cells: DataFrame) -> DataFrame:
@@ -127,7 +138,7 @@ def otb_lines_from_files(cells: DataFrame) -> DataFrame:
 def read_booking_exports(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame, DataFrame]:
     """Booking export files -> (files, booking lines named by header)."""
     files, cells = read_export_files(spark, paths, "production")
-    return files, booking_lines_from_files(files, cells)
+    return files, named_booking_lines(cells)
 
 
 def read_otb_exports(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame, DataFrame]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from innsight.sources.exports import export_file_audit
-from innsight.sources.files import read_booking_exports, read_otb_exports
+from innsight.sources.files import RECORD, read_booking_exports, read_otb_exports
 from tests.conftest import rows_of
 
 HEADER_A = "고객명,상태,예약일자,입실일자,퇴실일자,객실수,박수,총금액,객실료,시장,거래처,국적,객실타입,서비스코드,요금타입,패키지"
@@ -57,3 +57,13 @@ def test_otb_files_by_position(spark, scratch_dir):
     got = sorted(rows_of(lines), key=lambda r: r["line_no"])
     assert [r["line_no"] for r in got] == [5, 6]
     assert got[0]["c01"] == "2026-01-14" and got[0]["c20"] == "20" and got[1]["c04"] is None
+
+
+def test_texts_are_split_once(spark, scratch_dir, capsys):
+    write(scratch_dir, "a.csv", "Production Report\nperiod\n" + HEADER_A + "\nG1,RR\n")
+    _, lines = read_booking_exports(spark, os.path.join(scratch_dir, "a.csv"))
+    capsys.readouterr()
+    lines.explain()
+    assert capsys.readouterr().out.count(RECORD) == 1
+    [row] = rows_of(lines)
+    assert (row["guest_name"], row["status"], row["booked_on"]) == ("G1", "RR", None)
