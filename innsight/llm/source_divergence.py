@@ -2,18 +2,18 @@
 
 The vocabulary of a language is every term in enough of its documents.  Sorted terms are
 built into minimal acyclic transducers: automata in which terms share beginnings and
-endings, and whose steps add up to the term's place in sorted order.  All texts then run
-through these transducers to be recounted per source, and the places stand for the terms
-from there on, ties included.
+endings, and whose steps add up to the term's place in sorted order.  The terms of every
+source then run through these transducers, and the places stand for the terms from there
+on, ties included.
 
-A transducer holds a bounded stretch of the vocabulary.  Workers count the terms of their
-texts first, so that a frequent term travels once a worker and source.
+A transducer holds a bounded stretch of the vocabulary.  Texts are read once: workers count
+the terms of their texts, and the documents that have them, by source, so that a frequent
+term travels once a worker and source and runs through a transducer once a source.
 """
 
 from __future__ import annotations
 
 import pickle
-import re
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
@@ -37,12 +37,13 @@ SOURCES = 64
 HELD = 500_000
 """Counts that a worker gathers before it passes them on."""
 
-TERM = re.compile(rb"[a-z\x80-\xff]+")
+LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in bytes(range(256)).lower())
+"""For each byte its lower-case letter, or a space if it belongs to no term."""
 
 
 def terms_of(text: str) -> list[bytes]:
     """Runs of letters, where only A-Z are lower-cased and all characters beyond ASCII are letters."""
-    return TERM.findall(text.encode("utf-8").lower())
+    return text.encode("utf-8").translate(LETTERS).split()
 
 
 class Transducer:
@@ -94,29 +95,29 @@ class Transducer:
         return before if self.ends[state] else None
 
 
-def tallies(texts: Iterable[tuple]) -> Iterator[list[tuple]]:
-    """Rows of a key, term and count from pairs of a key and terms; now and then, so that few are held."""
-    seen, held = defaultdict(Counter), 0
+def source_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often each term occurs in a source of a language, and in how many documents; in parts, so that few are held."""
+    seen, held = defaultdict(lambda: (Counter(), Counter())), 0
 
-    def rows() -> list[tuple]:
-        return [(*key, term, n) for key, counts in seen.items() for term, n in counts.items()]
+    def counted() -> Iterator[pd.DataFrame]:
+        for (lang, source), (counts, documents) in seen.items():
+            yield pd.DataFrame({"lang": lang, "source": source, "term": list(counts), "n": list(counts.values()),
+                                "documents": list(map(documents.__getitem__, counts))})
 
-    for key, terms in texts:
-        seen[key].update(terms)
-        held += len(terms)
-        if held > HELD:
-            held = sum(map(len, seen.values()))
+    for batch in batches:
+        for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
+            terms = terms_of(text)
+            counts, documents = seen[lang, source]
+            counts.update(terms)
+            documents.update(set(terms))
+            held += len(terms)
             if held > HELD:
-                yield rows()
-                seen, held = defaultdict(Counter), 0
-    yield rows()
-
-
-def document_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """In how many documents of a language each term occurs, in parts."""
-    texts = (((lang,), set(terms_of(text))) for batch in batches for lang, text in zip(batch["lang"], batch["text"]))
-    for rows in tallies(texts):
-        yield pd.DataFrame(rows, columns=["lang", "term", "n"])
+                held = sum(len(counts) for counts, _ in seen.values())
+                if held > HELD:
+                    yield from counted()
+                    seen.clear()
+                    held = 0
+    yield from counted()
 
 
 def build_transducers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,8 +139,8 @@ def build_transducers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         yield built()
 
 
-def recounted(documents: DataFrame, transducers: DataFrame) -> DataFrame:
-    """``lang``, ``source``, ``place`` of a kept ``term`` and its number ``n`` of occurrences there, if any.
+def placed_terms(counts: DataFrame, transducers: DataFrame) -> DataFrame:
+    """``counts`` of kept terms by ``lang`` and ``source``, with the ``place`` of each ``term``.
 
     The driver sees the first term of each transducer, not the vocabulary.
     """
@@ -151,13 +152,11 @@ def recounted(documents: DataFrame, transducers: DataFrame) -> DataFrame:
         firsts[lang].append(first)
         numbers[lang].append(number)
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        texts = (((lang, source), terms_of(text)) for batch in batches
-                 for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]))
-        for rows in tallies(texts):
-            places = [bisect_right(firsts.get(lang, ()), term) for lang, _, term, _ in rows]
-            known = [(numbers[row[0]][at - 1], *row) for at, row in zip(places, rows) if at]
-            yield pd.DataFrame(known, columns=["stretch", "lang", "source", "term", "n"])
+    def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            places = [bisect_right(firsts.get(lang, ()), term) for lang, term in zip(batch["lang"], batch["term"])]
+            batch.insert(0, "stretch", [numbers[lang][at - 1] if at else -1 for lang, at in zip(batch["lang"], places)])
+            yield batch[batch["stretch"] >= 0]
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = Transducer(())
@@ -179,16 +178,15 @@ def recounted(documents: DataFrame, transducers: DataFrame) -> DataFrame:
             batch["stretch"] = [at[lang, bytes(first)] for lang, first in zip(batch["lang"], batch["first"])]
             yield batch[["stretch", "lang", "transducer"]]
 
-    words = documents.mapInPandas(counted, "stretch int, lang string, source string, term binary, n long")
+    words = counts.select("lang", "source", "term", "n").mapInPandas(dealt, "stretch int, lang string, source string, term binary, n long")
     words = words.withColumn("part", F.pmod(F.xxhash64("source", "term"), F.lit(DEALT)).cast("int"))
     automata = transducers.mapInPandas(numbered, "stretch int, lang string, transducer binary").withColumn(
         "part", F.explode(F.sequence(F.lit(0), F.lit(DEALT - 1))))
     automata = automata.withColumn("n", F.lit(0).cast("long"))
     both = words.unionByName(automata, allowMissingColumns=True).repartition("stretch", "part").sortWithinPartitions(
         "stretch", "part", F.asc_nulls_first("term"))
-    found = both.select("stretch", "lang", "source", "term", "n", "transducer").mapInPandas(
+    return both.select("stretch", "lang", "source", "term", "n", "transducer").mapInPandas(
         placed, "lang string, source string, place long, term binary, n long")
-    return found.groupBy("lang", "source", "place", "term").agg(F.sum("n").alias("n"))
 
 
 def share(n: Column, total: Column, size: Column) -> Column:
@@ -257,12 +255,14 @@ def source_divergence(documents: DataFrame, least: int = MIN_DOCUMENTS, top: int
     """
     checkpoint_root(documents.sparkSession)
     rows = documents.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    kept = rows.select("lang", "text").mapInPandas(document_terms, "lang string, term binary, n long").groupBy(
-        "lang", "term").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).select("lang", "term")
+    found = rows.mapInPandas(source_terms, "lang string, source string, term binary, n long, documents long").groupBy(
+        "lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")).checkpoint()
+    kept = found.groupBy("lang", "term").agg(F.sum("documents").alias("documents")).filter(
+        F.col("documents") >= least).select("lang", "term")
     ordered = kept.repartitionByRange("lang", "term").sortWithinPartitions("lang", "term")
     transducers = ordered.mapInPandas(
         build_transducers, "lang string, first binary, size long, transducer binary").checkpoint()
-    counts = recounted(rows, transducers).checkpoint()
+    counts = placed_terms(found, transducers).checkpoint()
 
     sizes = transducers.groupBy("lang").agg(F.sum("size").alias("size"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
