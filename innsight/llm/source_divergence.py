@@ -15,11 +15,13 @@ from __future__ import annotations
 
 import pickle
 from bisect import bisect_right
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,29 +97,32 @@ class Transducer:
         return before if self.ends[state] else None
 
 
-def source_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def source_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each term occurs in a source of a language, and in how many documents; in parts, so that few are held."""
-    seen, held = defaultdict(lambda: (Counter(), Counter())), 0
+    found, held = defaultdict(list), 0
 
-    def counted() -> Iterator[pd.DataFrame]:
-        for (lang, source), (counts, documents) in seen.items():
-            yield pd.DataFrame({"lang": lang, "source": source, "term": list(counts), "n": list(counts.values()),
-                                "documents": list(map(documents.__getitem__, counts))})
+    def gathered() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({name: pa.concat_arrays(parts) for name, parts in found.items()})
 
     for batch in batches:
-        for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
-            terms = terms_of(text)
-            counts, documents = seen[lang, source]
-            counts.update(terms)
-            documents.update(set(terms))
-            held += len(terms)
+        for (lang, source), texts in batch.to_pandas().groupby(["lang", "source"], sort=False)["text"]:
+            terms = [terms_of(text) for text in texts]
+            coded = pa.array(chain.from_iterable(terms), pa.binary()).dictionary_encode()
+            codes, size = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
+            text_of = np.repeat(np.arange(len(terms)), [len(one) for one in terms])
+            pairs = np.sort(codes * len(terms) + text_of)
+            distinct = pairs[np.diff(pairs, prepend=-1) > 0] // len(terms)
+            for name, values in {"lang": pa.repeat(lang, size), "source": pa.repeat(source, size), "term": coded.dictionary,
+                                 "n": pa.array(np.bincount(codes, minlength=size)),
+                                 "documents": pa.array(np.bincount(distinct, minlength=size))}.items():
+                found[name].append(values)
+            held += size
             if held > HELD:
-                held = sum(len(counts) for counts, _ in seen.values())
-                if held > HELD:
-                    yield from counted()
-                    seen.clear()
-                    held = 0
-    yield from counted()
+                yield gathered()
+                found.clear()
+                held = 0
+    if found:
+        yield gathered()
 
 
 def build_transducers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -255,7 +260,7 @@ def source_divergence(documents: DataFrame, least: int = MIN_DOCUMENTS, top: int
     """
     checkpoint_root(documents.sparkSession)
     rows = documents.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    found = rows.mapInPandas(source_terms, "lang string, source string, term binary, n long, documents long").groupBy(
+    found = rows.mapInArrow(source_terms, "lang string, source string, term binary, n long, documents long").groupBy(
         "lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")).checkpoint()
     kept = found.groupBy("lang", "term").agg(F.sum("documents").alias("documents")).filter(
         F.col("documents") >= least).select("lang", "term")

@@ -6,6 +6,7 @@ import collections
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from innsight.llm import source_divergence as divergence
@@ -60,3 +61,11 @@ def test_transducer_is_minimal_and_gives_places():
     assert all(automaton.place(t) is None for t in (b"", b"s", b"sto", b"stopss", b"zop"))
     # The states after: nothing, s, any of the beginnings, then a, o or the first byte of é, then ay or op, and the end.
     assert len(automaton.steps) == 8
+
+
+def test_terms_are_counted_once_a_source(monkeypatch):
+    monkeypatch.setattr(divergence, "HELD", 1)
+    batch = pa.RecordBatch.from_pydict({
+        "lang": ["en"] * 6, "source": ["a", "b"] * 3, "text": ["Tea tea", "tea", "tea cup", "cup", "", "cup"]})
+    found = [tuple(row.values()) for part in divergence.source_terms([batch]) for row in part.to_pylist()]
+    assert sorted(found) == [("en", "a", b"cup", 1, 1), ("en", "a", b"tea", 3, 2), ("en", "b", b"cup", 2, 2), ("en", "b", b"tea", 1, 1)]
