@@ -11,8 +11,11 @@ that distance meet under a common key.
 
 Sets that meet are compared by parity: a set's elements switch bits on and off, so two
 sets differ in at least as many elements as their bits do.  That rules pairs out without
-error.  The others are linked with as few pairs as connect them, and these pairs are
-confirmed on the full sets.
+error.  The others are confirmed on the full sets, in steps that keep pairs few in large groups:
+
+1. Every set is compared under one key only, the one it shares with most others.
+2. Under all keys, the groups so found are linked with as few pairs as could connect them.
+3. Where such a pair turns out not to be similar, all other pairs of the groups it parts are tried.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.llm.near_duplicates import connected
@@ -57,20 +60,25 @@ def shingle_set(text: str, size: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(runs)
 
 
-def meeting_keys(elements: np.ndarray) -> np.ndarray:
-    """Keys under which a set's signature meets others: each chunk without one of its symbols."""
+def signature(elements: np.ndarray) -> bytes:
+    """Symbols of a set, each a few bits of its least hash."""
     least = np.full(len(MULTIPLIERS), 2**64 - 1, np.uint64)
     for at in range(0, len(elements), 1 << 13):
         least = np.minimum(least, (elements[at: at + (1 << 13), None] * MULTIPLIERS).min(0))
-    symbols = ((least >> np.uint64(20)) & np.uint64(2**SYMBOL_BITS - 1)).astype(np.int64).reshape(CHUNKS, WIDTH)
-    keys = np.empty((CHUNKS, WIDTH), np.int64)
+    return ((least >> np.uint64(20)) & np.uint64(2**SYMBOL_BITS - 1)).astype(np.uint16).tobytes()
+
+
+def meeting_keys(signatures: pd.Series) -> pd.Series:
+    """Keys under which each signature meets others: each chunk without one of its symbols."""
+    symbols = np.frombuffer(b"".join(signatures), np.uint16).astype(np.int64).reshape(-1, CHUNKS, WIDTH)
+    keys = np.empty(symbols.shape, np.int64)
     for left_out in range(WIDTH):
         key = np.arange(CHUNKS) * WIDTH + left_out
         for place in range(WIDTH):
             if place != left_out:
-                key = (key << SYMBOL_BITS) | symbols[:, place]
-        keys[:, left_out] = key
-    return keys.ravel()
+                key = (key << SYMBOL_BITS) | symbols[:, :, place]
+        keys[:, :, left_out] = key
+    return pd.Series(list(keys.reshape(len(keys), CHUNKS * WIDTH)), dtype=object)
 
 
 def parity(elements: np.ndarray) -> bytes:
@@ -88,29 +96,30 @@ def written(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def sketched(documents: DataFrame, size: int) -> DataFrame:
-    """``documents`` with the size, digest, keys and parity of each text's set."""
+    """``documents`` with the size, digest, signature and parity of each text's set."""
     import xxhash
 
-    @F.pandas_udf("n_shingles long, digest binary, keys array<long>, parity binary")
+    @F.pandas_udf("n_shingles long, digest binary, signature binary, parity binary")
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text in batch:
                 found = shingle_set(text, size)
-                rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), meeting_keys(found), parity(found))
+                rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), signature(found), parity(found))
                             if len(found) else (0, None, None, None))
-            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "keys", "parity"])
+            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "signature", "parity"])
 
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.select("*", sketch("text").alias("s")).select("doc_id", "text", "s.*")
 
 
-def likely_links(sizes: np.ndarray, bits: list[bytes], groups: np.ndarray, similarity: int, clear: float) -> list[tuple]:
-    """Pairs of positions that connect all sets which parity allows to be similar, and whether they are clear.
+def likely_links(sizes: np.ndarray, bits: list[bytes], groups: np.ndarray, similarity: int,
+                 clear: float | None) -> list[tuple]:
+    """Pairs of positions of different groups that parity allows to be similar.
 
-    A search spreads from set to set over clear links, each of which brings in a new set.
-    Other possible links are listed where they join what clear links don't.  Sets of the
-    same group are connected already.
+    With ``clear``, only as few pairs as connect the groups over links up to that part of
+    the allowed difference: a search spreads from set to set, and each link, the closest
+    to its group, brings in a new one.
     """
     words = np.array([len(one) // 8 for one in bits])
     folded = {}  # parity by its length; similar sets have equal lengths, or one twice the other's
@@ -128,51 +137,79 @@ def likely_links(sizes: np.ndarray, bits: list[bytes], groups: np.ndarray, simil
             apart[which] = np.maximum(apart[which], differing * (100 + similarity))
         return apart
 
-    found, unclear = [], []
-    part, left, queue = groups.copy(), np.arange(len(bits)), deque()
+    found, left, queue = [], np.arange(len(bits)), deque()
     while len(left) or queue:
-        if queue:
-            i = queue.popleft()
-        else:
-            i, left = left[0], left[1:]
-            part[part == part[i]] = -i - 1
+        if not queue:
+            queue.extend(left[groups[left] == groups[left[0]]])
+            left = left[groups[left] != groups[left[0]]]
+        i = queue.popleft()
         allowed = (sizes[left] + sizes[i]) * (100 - similarity)
         apart = least_apart(i, left, allowed)
-        new = groups[left] != groups[i]
-        sure = new & (apart <= clear * allowed)
-        unclear += [(i, j) for j in left[new & ~sure & (apart <= allowed)]]
-        part[left[sure]] = part[i]
-        found += [(i, j, True) for j in left[sure]]
-        queue.extend(left[sure])
-        left = left[~sure]
-    return found + [(i, j, False) for i, j in unclear if part[i] != part[j]]
-
-
-def cells(members: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Arrays of ``members`` that share a key; beyond ``CELL`` of them, each two parts of them meet in a cell."""
+        near = np.flatnonzero(apart <= (clear or 1) * allowed)
+        near = left[near[np.argsort(apart[near], kind="stable")]]
+        if clear and len(near):
+            new, first = np.unique(groups[near], return_index=True)
+            near, reached = near[first], np.isin(groups[left], new)
+            queue.extend(left[reached])
+            left = left[~reached]
+        found += [(i, j) for j in near]
+    return found
+
+
+def gathered(members: DataFrame) -> DataFrame:
+    """Arrays of the ``members`` of each cell."""
+    return members.groupBy("key", "cell").agg(
+        F.array_sort(F.collect_list(F.struct("node", "group", "n_shingles", "parity"))).alias("members")).filter(
+        F.size("members") > 1)
+
+
+def home_cells(members: DataFrame) -> DataFrame:
+    """Each set in one cell of its home key; the key's first set is in all of these and so connects them."""
     parts = F.ceil(F.col("n") / CELL).cast("int")
-    members = members.withColumn("group", F.col("node"))
-    if groups is not None:
-        members = members.join(groups, "node", "left").withColumn("group", F.coalesce("root", "node"))
-    dealt = members.withColumn("own", F.pmod(F.xxhash64("node"), parts)).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.groupBy("key", F.least("own", "other"), F.greatest("own", "other")).agg(
-        F.array_sort(F.collect_list(F.struct("node", "group", "n_shingles", "parity"))).alias("members"))
+    own = F.pmod(F.xxhash64("node"), parts).cast("int")
+    first = F.col("node") == F.col("least")
+    dealt = members.filter(F.col("home") | first).withColumn(
+        "cell", F.explode(F.when(first, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own))))
+    return gathered(dealt.withColumn("group", F.col("node")))
+
+
+def grouped(rows: DataFrame, groups: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
+    """``rows`` with the ``group`` of their ``node``; a node without links is its own group."""
+    roots = groups.select(F.col("node").alias(node), F.col("root").alias(group))
+    return rows.join(roots, node, "left").withColumn(group, F.coalesce(group, node))
 
 
-def candidate_links(found: DataFrame, similarity: int, clear: float) -> DataFrame:
-    """Distinct pairs ``u``, ``v`` of nodes that may be similar, and whether they are ``clear``."""
+def group_cells(members: DataFrame, slim: DataFrame) -> DataFrame:
+    """Cells in which all sets of different groups that share a key meet.
+
+    ``slim`` has the key, node and group of the ``members`` to compare.  Sets of a key's
+    largest group meet the others, but not each other.
+    """
+    counts = slim.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"))
+    mixed = counts.groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("main")).filter("n > main.n")
+    mixed = mixed.select("key", F.col("main.group").alias("main"), F.ceil(F.col("main.n") / CELL).cast("int").alias("a"),
+                         F.ceil((F.col("n") - F.col("main.n")) / CELL).cast("int").alias("b"))
+    in_main, mark = F.col("group") == F.col("main"), F.xxhash64("node")
+    dealt = slim.join(mixed, "key").select(
+        "key", "node", "group", F.when(in_main, F.pmod(mark, "a")).otherwise(F.col("a") + F.pmod(mark, "b")).alias("own"),
+        F.explode(F.sequence(F.when(in_main, F.col("a")).otherwise(0), F.col("a") + F.col("b") - 1)).alias("other"))
+    dealt = dealt.withColumn("cell", F.struct(F.least("own", "other"), F.greatest("own", "other")))
+    return gathered(dealt.join(members.select("key", "node", "n_shingles", "parity"), ["key", "node"]))
+
+
+def candidate_links(found: DataFrame, similarity: int, clear: float | None) -> DataFrame:
+    """Distinct pairs ``u``, ``v`` of nodes that may be similar."""
 
     def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for nodes, groups, sizes, bits in batch.itertuples(index=False, name=None):
-                rows += [(nodes[i], nodes[j], sure) for i, j, sure in likely_links(sizes, bits, groups, similarity, clear)]
-            yield pd.DataFrame(rows, columns=["u", "v", "clear"])
+                rows += [(nodes[i], nodes[j]) for i, j in likely_links(sizes, bits, groups, similarity, clear)]
+            yield pd.DataFrame(rows, columns=["u", "v"])
 
     arrays = found.select("members.node", "members.group", "members.n_shingles", "members.parity")
-    pairs = arrays.mapInPandas(joined, "u long, v long, clear boolean")
-    return pairs.groupBy(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).agg(F.max("clear").alias("clear"))
+    pairs = arrays.mapInPandas(joined, "u long, v long")
+    return pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, size: int, similarity: int, folder: str) -> DataFrame:
@@ -188,7 +225,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, size: int, similarity: int, fol
     left, right = (full.select(F.col("node").alias(name), F.col("elements").alias(f"set_{name}")) for name in "uv")
     both = F.size(F.array_intersect("set_u", "set_v"))
     union = F.size("set_u") + F.size("set_v") - both
-    return pairs.join(left, "u").join(right, "v").select("u", "v", "clear", (100 * both >= similarity * union).alias("similar"))
+    return pairs.join(left, "u").join(right, "v").select("u", "v", (100 * both >= similarity * union).alias("similar"))
 
 
 def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -202,29 +239,34 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, similarit
     folder = f"{checkpoint_root(documents.sparkSession)}/sets-{uuid.uuid4().hex}"
     sets = written(sketched(documents, size).withColumn("node", F.monotonically_increasing_id()), folder)
     same = written(sets.filter("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("first_id"), F.min("node").alias("node")), folder)
-    reps = written(sets.select("node", "n_shingles", "keys", "parity").join(same.select("node"), "node", "left_semi"), folder)
-
-    keys = reps.select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("least"),
-                                     F.bit_xor(F.xxhash64("node")).alias("mark")).filter("n > 1")
+        F.min("doc_id").alias("first_id"), F.min(F.struct("node", "signature")).alias("s")).select(
+        "digest", "first_id", "s.*"), folder)
+
+    keys = F.pandas_udf(meeting_keys, "array<long>")("signature")
+    by_key, by_members = Window.partitionBy("key"), Window.partitionBy("n", "least", "mark")
+    shared = same.select("node", F.explode(keys).alias("key")).select(
+        "key", "node", F.count(F.lit(1)).over(by_key).alias("n"), F.min("node").over(by_key).alias("least"),
+        F.bit_xor(F.xxhash64("node")).over(by_key).alias("mark")).filter("n > 1")
     # Many keys have the same members; one of them is enough.
-    once = written(shared.groupBy("n", "least", "mark").agg(F.min("key").alias("key")).select("key", "n"), folder)
-    met = written(keys.join(once, "key"), folder)
-    members = written(met.join(reps.select("node", "n_shingles", "parity"), "node"), folder)
-
-    links, groups = None, None
-    for clear in (CLEAR, -1.0):
-        pairs = written(candidate_links(cells(members, groups), similarity, clear), folder)
-        checked = written(confirmed(pairs, sets, size, similarity, folder), folder)
-        similar = checked.filter("similar").select("u", "v")
-        links = similar if links is None else links.unionByName(similar)
-        groups = connected(links)
-        refuted = checked.filter("clear and not similar").select("u", "v")
-        for name in "uv":
-            refuted = refuted.join(groups.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}")), name, "left")
-        if refuted.filter("not coalesce(root_u = root_v, false)").isEmpty():
-            break  # otherwise, look again for links between the groups that remain
+    once = shared.withColumn("first_key", F.min("key").over(by_members)).filter("key = first_key")
+    home = F.max(F.struct("n", "key")).over(Window.partitionBy("node"))["key"]
+    met = written(once.select("key", "node", "n", "least", (F.col("key") == home).alias("home")), folder)
+    members = written(met.join(sets.select("node", "n_shingles", "parity"), "node"), folder)
+
+    def checked(cells: DataFrame, clear: float | None) -> DataFrame:
+        pairs = written(candidate_links(cells, similarity, clear), folder)
+        return written(confirmed(pairs, sets, size, similarity, folder), folder)
+
+    links = checked(home_cells(members), CLEAR).filter("similar")
+    slim = members.select("key", "node")
+    tried = checked(group_cells(members, grouped(slim, connected(links))), 1.0)
+    links = links.unionByName(tried.filter("similar"))
+    groups = connected(links)
+    apart = grouped(grouped(tried.filter("not similar"), groups, "u", "a"), groups, "v", "b").filter("a <> b")
+    apart = written(apart.select(F.explode(F.array("a", "b")).alias("group")).distinct(), folder)
+    if not apart.isEmpty():
+        slim = grouped(slim, groups).join(apart, "group", "left_semi")
+        groups = connected(links.unionByName(checked(group_cells(members, slim), None).filter("similar")))
 
     roots = same.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))

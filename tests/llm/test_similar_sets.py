@@ -57,3 +57,17 @@ def test_repeated_and_missing_ids(spark):
     assert sorted(map(str, ((r["doc_id"], r["component_id"], r["kept"]) for r in found))) == [
         "(1, 1, True)", "(1, 1, True)", "(2, 2, True)", "(None, 1, False)", "(None, None, True)"]
     assert similar_sets.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_pairs_to_confirm_do_not_multiply_in_a_large_group(spark, monkeypatch):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(200)]
+    texts = []
+    for i in range(300):  # made-up copies of one text, each with words of its own
+        changed = set(rng.sample(range(200), 4))
+        texts.append((i, " ".join(f"n{i}x{k}" if k in changed else word for k, word in enumerate(words))))
+    tried, confirmed = [], similar_sets.confirmed
+    monkeypatch.setattr(similar_sets, "confirmed", lambda pairs, *rest: tried.append(pairs.count()) or confirmed(pairs, *rest))
+    found = similar_sets.similar_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in found} == {0}
+    assert sum(tried) <= 2 * len(texts)
