@@ -14,8 +14,10 @@ sets differ in at least as many elements as their bits do.  That rules pairs out
 error.  The others are confirmed on the full sets, in steps that keep pairs few in large groups:
 
 1. Every set is compared under one key only, the one it shares with most others.
-2. Under all keys, the groups so found are linked with as few pairs as could connect them.
-3. Where such a pair turns out not to be similar, all other pairs of the groups it parts are tried.
+2. Under all keys, the groups so found are linked with as few pairs as could connect them.  A set
+   that shares many keys with a group meets it once as a whole, and each set goes to one cell of
+   such a place.  Large places are dealt anew while that leaves far fewer sets outside their main group.
+3. All other pairs of the groups still apart are tried.
 """
 
 from __future__ import annotations
@@ -156,21 +158,21 @@ def likely_links(sizes: np.ndarray, bits: list[bytes], groups: np.ndarray, simil
     return found
 
 
-def gathered(members: DataFrame) -> DataFrame:
-    """Arrays of the ``members`` of each cell."""
-    return members.groupBy("key", "cell").agg(
+def gathered(dealt: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Arrays of the sets ``dealt`` to each cell, with their sizes and parities from ``sketches``."""
+    return dealt.join(sketches, "node").groupBy("place", "cell").agg(
         F.array_sort(F.collect_list(F.struct("node", "group", "n_shingles", "parity"))).alias("members")).filter(
         F.size("members") > 1)
 
 
-def home_cells(members: DataFrame) -> DataFrame:
+def home_cells(met: DataFrame) -> DataFrame:
     """Each set in one cell of its home key; the key's first set is in all of these and so connects them."""
     parts = F.ceil(F.col("n") / CELL).cast("int")
     own = F.pmod(F.xxhash64("node"), parts).cast("int")
     first = F.col("node") == F.col("least")
-    dealt = members.filter(F.col("home") | first).withColumn(
-        "cell", F.explode(F.when(first, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own))))
-    return gathered(dealt.withColumn("group", F.col("node")))
+    return met.filter(F.col("home") | first).select(
+        F.col("key").alias("place"), "node", F.col("node").alias("group"),
+        F.explode(F.when(first, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own))).alias("cell"))
 
 
 def grouped(rows: DataFrame, groups: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
@@ -179,22 +181,49 @@ def grouped(rows: DataFrame, groups: DataFrame, node: str = "node", group: str =
     return rows.join(roots, node, "left").withColumn(group, F.coalesce(group, node))
 
 
-def group_cells(members: DataFrame, slim: DataFrame) -> DataFrame:
-    """Cells in which all sets of different groups that share a key meet.
+def meeting_places(shared: DataFrame, folder: str) -> DataFrame:
+    """Each ``node`` and ``group`` once per place where it meets other groups.
 
-    ``slim`` has the key, node and group of the ``members`` to compare.  Sets of a key's
-    largest group meet the others, but not each other.
+    The ``main`` group of a key is its largest.  A set outside it meets all of that group
+    at one place if its keys would show it as many sets one by one, else under each key.
+    ``a`` and ``b`` are the cells that the main group and the others fill.
     """
-    counts = slim.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"))
-    mixed = counts.groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("main")).filter("n > main.n")
-    mixed = mixed.select("key", F.col("main.group").alias("main"), F.ceil(F.col("main.n") / CELL).cast("int").alias("a"),
-                         F.ceil((F.col("n") - F.col("main.n")) / CELL).cast("int").alias("b"))
+    shared, count = written(shared, folder), F.count(F.lit(1))
+    nodes = shared.select("node", "group").distinct()
+    sizes = nodes.groupBy(F.col("group").alias("main")).agg(count.alias("size"))
+    mixed = shared.groupBy("key", "group").agg(count.alias("n")).groupBy("key").agg(
+        F.sum("n").alias("all"), F.max(F.struct("n", "group")).alias("most")).filter("all > most.n")
+    mixed = mixed.select("key", "most.n", F.col("most.group").alias("main")).join(sizes, "main")
+    seen = F.sum("n").over(Window.partitionBy("main", "node"))
+    others = written(shared.join(mixed, "key").filter("group <> main").select(
+        "key", "main", "node", "group", (seen >= F.col("size")).alias("whole")), folder)
+
+    whole = others.filter("whole").select("main", "node", "group").distinct()
+    main = nodes.withColumn("main", F.col("group")).join(whole.select("main").distinct(), "main", "left_semi")
+    # Keys are not negative, so the places of groups are.
+    whole = whole.unionByName(main).withColumn("place", -1 - F.col("main"))
+    single = shared.join(others.filter("not whole").select("key", "main").distinct(), "key").withColumnRenamed("key", "place")
+    met = written(whole.unionByName(single.select(whole.columns)), folder)
+
+    in_main = F.col("group") == F.col("main")
+    cells = met.groupBy("place").agg(F.ceil(F.count_if(in_main) / CELL).cast("int").alias("a"),
+                                     F.ceil(F.count_if(~in_main) / CELL).cast("int").alias("b"))
+    return met.join(cells, "place")
+
+
+def single_cells(met: DataFrame, deal: int) -> DataFrame:
+    """Each set in one cell of every place, another one with each ``deal``."""
+    cell = F.pmod(F.xxhash64("node", F.lit(deal)), F.ceil((F.col("a") + F.col("b")) / 2))
+    return met.select("place", "node", "group", cell.alias("cell"))
+
+
+def crossed_cells(met: DataFrame) -> DataFrame:
+    """Cells in which all sets of different groups at a place meet, but those of its main group not each other."""
     in_main, mark = F.col("group") == F.col("main"), F.xxhash64("node")
-    dealt = slim.join(mixed, "key").select(
-        "key", "node", "group", F.when(in_main, F.pmod(mark, "a")).otherwise(F.col("a") + F.pmod(mark, "b")).alias("own"),
+    dealt = met.select(
+        "place", "node", "group", F.when(in_main, F.pmod(mark, "a")).otherwise(F.col("a") + F.pmod(mark, "b")).alias("own"),
         F.explode(F.sequence(F.when(in_main, F.col("a")).otherwise(0), F.col("a") + F.col("b") - 1)).alias("other"))
-    dealt = dealt.withColumn("cell", F.struct(F.least("own", "other"), F.greatest("own", "other")))
-    return gathered(dealt.join(members.select("key", "node", "n_shingles", "parity"), ["key", "node"]))
+    return dealt.select("place", "node", "group", F.struct(F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
 
 
 def candidate_links(found: DataFrame, similarity: int, clear: float | None) -> DataFrame:
@@ -251,22 +280,28 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, similarit
     once = shared.withColumn("first_key", F.min("key").over(by_members)).filter("key = first_key")
     home = F.max(F.struct("n", "key")).over(Window.partitionBy("node"))["key"]
     met = written(once.select("key", "node", "n", "least", (F.col("key") == home).alias("home")), folder)
-    members = written(met.join(sets.select("node", "n_shingles", "parity"), "node"), folder)
+    nodes = written(met.select("node").distinct(), folder)
+    sketches = written(sets.select("node", "n_shingles", "parity").join(nodes, "node", "left_semi"), folder)
 
-    def checked(cells: DataFrame, clear: float | None) -> DataFrame:
-        pairs = written(candidate_links(cells, similarity, clear), folder)
+    def checked(dealt: DataFrame, clear: float | None) -> DataFrame:
+        pairs = written(candidate_links(gathered(written(dealt, folder), sketches), similarity, clear), folder)
         return written(confirmed(pairs, sets, size, similarity, folder), folder)
 
-    links = checked(home_cells(members), CLEAR).filter("similar")
-    slim = members.select("key", "node")
-    tried = checked(group_cells(members, grouped(slim, connected(links))), 1.0)
-    links = links.unionByName(tried.filter("similar"))
-    groups = connected(links)
-    apart = grouped(grouped(tried.filter("not similar"), groups, "u", "a"), groups, "v", "b").filter("a <> b")
-    apart = written(apart.select(F.explode(F.array("a", "b")).alias("group")).distinct(), folder)
-    if not apart.isEmpty():
-        slim = grouped(slim, groups).join(apart, "group", "left_semi")
-        groups = connected(links.unionByName(checked(group_cells(members, slim), None).filter("similar")))
+    links = checked(home_cells(met), CLEAR).filter("similar")
+    shared = met.select("key", "node")
+    places = meeting_places(grouped(shared, connected(links)), folder)
+    deal, outside = 0, None
+    while True:
+        links = links.unionByName(checked(single_cells(places, deal), 1.0).filter("similar"))
+        groups = connected(links)
+        places = meeting_places(grouped(shared, groups), folder)
+        before, outside = outside, places.filter("b > 1 and group <> main").count()
+        if not outside or before and 2 * outside > before:
+            break
+        deal += 1
+    rest = checked(crossed_cells(places), None).filter("similar")
+    if not rest.isEmpty():
+        groups = connected(links.unionByName(rest))
 
     roots = same.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -71,3 +71,22 @@ def test_pairs_to_confirm_do_not_multiply_in_a_large_group(spark, monkeypatch):
     found = similar_sets.similar_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert {r["component_id"] for r in found} == {0}
     assert sum(tried) <= 2 * len(texts)
+
+
+def test_sets_of_a_large_group_are_dealt_to_few_cells(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "CELL", 8)
+    dealt, candidate_links = [], similar_sets.candidate_links
+
+    def counted(found, *rest):
+        dealt.append(sum(len(r["members"]) for r in found.select("members.node").toDF("members").collect()))
+        return candidate_links(found, *rest)
+
+    monkeypatch.setattr(similar_sets, "candidate_links", counted)
+    rng = random.Random(4)
+    texts = []
+    for i in range(400):  # made-up copies of one text, the most changed of which are similar to few others
+        changed = set(rng.sample(range(200), rng.choice([3, 4, 5, 6, 7])))
+        texts.append((i, " ".join(f"n{i}x{k}" if k in changed else f"w{k}" for k in range(200))))
+    found = similar_sets.similar_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in found} == {0}
+    assert sum(dealt) <= 10 * len(texts)
